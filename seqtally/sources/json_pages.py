@@ -67,10 +67,15 @@ _ELEMENTS = ", ".join(
     for key, name in PAGE_FIELDS
 )
 
-METADATA_PAGE_HARVEST_SQL = f"""WITH valid AS (
+def page_harvest_sql(keep_skip: bool = False) -> str:
+    skip = "skip, " if keep_skip else ""
+    return f"""WITH valid AS (
   SELECT * FROM metadata_pages WHERE http_status = 200 AND ltrim(body) LIKE '[%'),
 winners AS (
   SELECT skip, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM valid GROUP BY skip),
 elements AS (
-  SELECT unnest(CAST(json(v.body) AS JSON[])) AS e FROM valid v JOIN winners w USING (skip, fetch_id))
-SELECT {_ELEMENTS} FROM elements"""
+  SELECT v.skip, unnest(CAST(json(v.body) AS JSON[])) AS e FROM valid v JOIN winners w USING (skip, fetch_id))
+SELECT {skip}{_ELEMENTS} FROM elements"""
+
+
+METADATA_PAGE_HARVEST_SQL = page_harvest_sql()
