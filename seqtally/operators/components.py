@@ -2,30 +2,48 @@
 
 Links are first reduced to stars (each run of a sample points to the sample's
 smallest run), which is linear in the number of runs, never all pairs within
-a sample. The run graph is then solved with the alternating large-star /
+a sample. When those stars already form a forest (no run in two groups), no
+round is needed at all. The run graph is then solved with the alternating large-star /
 small-star algorithm (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014), which converges in a logarithmic number of rounds. Every round
-is a few grouped aggregates and joins; the edge set is checkpointed to the
-shared checkpoint folder each round, so lineage stays short and a lost
-executor only recomputes the current round.
+is a few grouped aggregates and joins; the edge set is written to the shared
+checkpoint folder each round, so lineage stays short and a lost executor only
+recomputes the current round.
 """
 
 from __future__ import annotations
 
+import logging
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
 from seqtally.operators.cleaning import fill_text
-from seqtally.session import shared_root
+from seqtally.session import fresh_folder
+from seqtally.sources import files
+
+log = logging.getLogger("seqtally.components")
 
 MAX_ROUNDS = 64
 
 
-def star_links(reads: DataFrame, key: str) -> DataFrame:
-    """Edges (run, smallest run sharing ``key``); empty keys link nothing."""
-    pairs = reads.where(F.col(key) != "").select(key, "run_accession").distinct()
-    hubs = pairs.groupBy(key).agg(F.min("run_accession").alias("hub"))
-    edges = pairs.join(hubs, key).select(
+def shared_key_links(reads: DataFrame, keys=("sample_accession", "experiment_accession")) -> DataFrame:
+    """Edges (run, smallest run sharing the same value of one of ``keys``); empty values link nothing.
+
+    Every key value becomes a star around its smallest run, so a value shared
+    by many runs adds one edge per run instead of one per pair. All keys are
+    handled by one aggregate over (key name, value); the hot sample is
+    partially aggregated inside each task before the shuffle.
+    """
+    tagged = reads.select(
+        "run_accession",
+        F.explode(
+            F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).alias("value")) for k in keys])
+        ).alias("k"),
+    ).select("run_accession", "k.key", "k.value").where(F.col("value") != "")
+    hubs = tagged.groupBy("key", "value").agg(F.min("run_accession").alias("hub"))
+    edges = tagged.join(hubs, ["key", "value"]).select(
         F.col("run_accession").alias("u"), F.col("hub").alias("v")
     )
     return edges.where(F.col("u") != F.col("v"))
@@ -57,22 +75,40 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """Every child has one parent and no parent is itself a child."""
-    children = edges.select(F.col("u").alias("v")).distinct()
-    nested = edges.join(children, "v", "left_semi").limit(1).count()
-    if nested:
-        return False
-    return edges.groupBy("u").count().where(F.col("count") > 1).limit(1).count() == 0
+    """Every child has one parent and no parent is itself a child (one job, stops at the first violation)."""
+    parent_is_child = edges.join(
+        edges.select(F.col("u").alias("v")), "v", "left_semi"
+    ).select("u")
+    two_parents = edges.groupBy("u").count().where(F.col("count") > 1).select("u")
+    return parent_is_child.unionByName(two_parents).limit(1).count() == 0
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    """Write a round's edges to the shared folder and continue from the written table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, root) for every node with an edge; root is the smallest node of its component."""
+    """(node, root) for every node with an edge; root is the smallest node of its component.
+
+    Each round's edge set is written once to the shared folder and read back,
+    which computes it once and cuts the lineage; superseded rounds written by
+    this call are removed.
+    """
     spark = edges.sparkSession
-    shared_root(spark)  # makes sure a reliable checkpoint folder is set
-    current = _normalised(edges).checkpoint()
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+    work = fresh_folder(spark, "components")
+    fs, _ = files._fs_path(spark, work)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    current = _store(_normalised(edges), posixpath.join(work, "round=0"))
+    if _is_star_forest(current):
+        return current.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    for rounds in range(1, max_rounds + 1):
+        nxt = _store(_small_star(_large_star(current)), posixpath.join(work, f"round={rounds}"))
+        fs.delete(jvm_path(posixpath.join(work, f"round={rounds - 1}")), True)
+        current = nxt
         if _is_star_forest(current):
+            log.info("connected components converged after %d rounds", rounds)
             return current.select(F.col("u").alias("node"), F.col("v").alias("root"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
@@ -80,10 +116,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 def sample_groups(reads: DataFrame) -> DataFrame:
     """run_accession, group_id (smallest run of its group), group_size (distinct runs)."""
     runs = reads.select("run_accession").distinct()
-    links = star_links(reads, "sample_accession").unionByName(
-        star_links(reads, "experiment_accession")
-    )
-    roots = connected_components(links)
+    roots = connected_components(shared_key_links(reads))
     labelled = runs.join(roots, runs.run_accession == roots.node, "left").select(
         "run_accession", F.coalesce("root", "run_accession").alias("group_id")
     )

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from seqtally.functions import is_reported_country, iso_day
 from seqtally.operators.cleaning import read_runs_clean
 
-# HyperLogLog++ relative standard deviation for distinct counts.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: 2^14 slots give about 0.8% relative standard error.
+HLL_LG_K = 14
 # Rank accuracy of the quantile sketch (relative error 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 # Items tracked by the frequent-items sketch; its count error is below 3.5 / this times N.
@@ -24,17 +24,18 @@ def _reported(spark: SparkSession, folder: str) -> DataFrame:
     return read_runs_clean(spark, folder).where(is_reported_country("country"))
 
 
+def distinct_estimate(column: str) -> F.Column:
+    """Estimated distinct count from a mergeable HLL sketch (the sketch itself can be stored and unioned)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("double")
+
+
 def approx_distinct_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return _reported(spark, folder).agg(
-        F.approx_count_distinct("country", DISTINCT_RSD).cast("double").alias("country_count_estimate")
-    )
+    return _reported(spark, folder).agg(distinct_estimate("country").alias("country_count_estimate"))
 
 
 def approx_distinct_samples_per_country(spark: SparkSession, folder: str) -> DataFrame:
     rows = _reported(spark, folder).where(F.col("sample_accession") != "")
-    return rows.groupBy("country").agg(
-        F.approx_count_distinct("sample_accession", DISTINCT_RSD).cast("double").alias("sample_estimate")
-    )
+    return rows.groupBy("country").agg(distinct_estimate("sample_accession").alias("sample_estimate"))
 
 
 def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
