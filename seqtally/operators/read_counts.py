@@ -20,7 +20,8 @@ from seqtally.functions import (
     month_key,
     percent,
 )
-from seqtally.operators.cleaning import read_runs_clean
+from seqtally import tables
+from seqtally.operators.cleaning import clean_read_rows, read_runs_clean
 from seqtally.operators.sqltext import (
     CLEANED_READS_CTE,
     day_sql,
@@ -101,6 +102,26 @@ def _period_bounds(period_from: str, period_to: str):
     return F.lit(period_from).cast("date"), F.lit(period_to).cast("date")
 
 
+def reads_published_within(
+    spark: SparkSession, folder: str, lo: str | None = None, hi: str | None = None
+) -> DataFrame:
+    """Cleaned reads, with a text range on the raw publication date that Parquet can use.
+
+    ``lo <= day(first_public) < hi`` implies ``lo <= first_public < hi`` as
+    text (an ISO day is a prefix of the value and ISO days sort like dates), so
+    the text range is a safe pre-filter: it drops no row the day test would
+    keep, and it reaches the scan, where row-group statistics skip data
+    published outside the period. The exact test on the parsed day still runs.
+    """
+    raw = tables.load(spark, folder, tables.READ_RUNS)
+    c = F.col("first_public")
+    if lo is not None:
+        raw = raw.where(c >= F.lit(lo))
+    if hi is not None:
+        raw = raw.where(c < F.lit(hi))
+    return clean_read_rows(raw)
+
+
 def growth(cleaned: DataFrame, period_from: str, period_to: str, by=()) -> DataFrame:
     lo, hi = _period_bounds(period_from, period_to)
     day = iso_day("first_public")
@@ -115,13 +136,13 @@ def period_growth(
     spark: SparkSession, folder: str, period_from: str = PERIOD_FROM, period_to: str = PERIOD_TO
 ) -> DataFrame:
     """Reads published before the period start and end, and the increase in percent."""
-    return growth(read_runs_clean(spark, folder), period_from, period_to)
+    return growth(reads_published_within(spark, folder, hi=period_to), period_from, period_to)
 
 
 def country_period_growth(
     spark: SparkSession, folder: str, period_from: str = PERIOD_FROM, period_to: str = PERIOD_TO
 ) -> DataFrame:
-    """Period growth per reported country."""
+    """Period growth per reported country; countries with no read before the end have both counts 0."""
     cleaned = _reported(read_runs_clean(spark, folder))
     return growth(cleaned, period_from, period_to, by=("country",))
 
@@ -133,7 +154,7 @@ def new_countries_in_period(
     lo, hi = _period_bounds(period_from, period_to)
     day = iso_day("first_public")
     per_country = (
-        _reported(read_runs_clean(spark, folder))
+        _reported(reads_published_within(spark, folder, hi=period_to))
         .groupBy("country")
         .agg(
             F.min(day).alias("first_day"),
@@ -166,7 +187,7 @@ def top_countries_in_period(
     lo, hi = _period_bounds(period_from, period_to)
     day = iso_day("first_public")
     counts = (
-        _reported(read_runs_clean(spark, folder))
+        _reported(reads_published_within(spark, folder, lo=period_from, hi=period_to))
         .where((day >= lo) & (day < hi))
         .groupBy("country")
         .count()
