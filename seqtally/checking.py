@@ -1,7 +1,7 @@
-"""Compare a Spark result with the rows of a reference SQL statement run in DuckDB.
+"""Compare a Spark result with the rows of a check SQL statement run in DuckDB.
 
 Used by the test suite: the tables of a folder are registered as DuckDB views
-under their table names, the reference SQL runs there, and the two row bags
+under their table names, the check SQL runs there, and the two row bags
 are compared order-insensitively with a small tolerance on doubles.
 """
 

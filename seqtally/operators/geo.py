@@ -354,7 +354,7 @@ def continent_month_counts(spark: SparkSession, folder: str) -> DataFrame:
     return resolved.groupBy("continent", "month").agg(F.sum("count").alias("count"))
 
 
-# -- reference SQL -------------------------------------------------------------------
+# -- check SQL -------------------------------------------------------------------
 
 
 def _quoted(values) -> str:

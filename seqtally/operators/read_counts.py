@@ -29,7 +29,7 @@ from seqtally.operators.sqltext import (
     with_ctes,
 )
 
-# The report period used when none is given (the reference report's example).
+# The report period used when none is given.
 PERIOD_FROM = "2021-06-14"
 PERIOD_TO = "2021-07-10"
 
@@ -350,7 +350,7 @@ def sample_run_fanout(spark: SparkSession, folder: str, k: int = 100) -> DataFra
     return _top_k(counts, "run_count", "sample_accession", k)
 
 
-# -- reference SQL ------------------------------------------------------------------------
+# -- check SQL ------------------------------------------------------------------------
 
 _CLEAN = with_ctes(CLEANED_READS_CTE)
 _REPORTED = "country NOT IN ('not collected', '')"

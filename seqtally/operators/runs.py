@@ -256,7 +256,7 @@ def date_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# -- reference SQL -----------------------------------------------------------------------------
+# -- check SQL -----------------------------------------------------------------------------
 
 _DAY = day_sql("first_public")
 

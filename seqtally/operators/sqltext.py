@@ -1,6 +1,6 @@
-"""Reference SQL fragments (DuckDB dialect) that state what the queries return.
+"""Check SQL fragments (DuckDB dialect) that state what the queries return.
 
-Each query module keeps its own reference SQL as a constant beside its code;
+Each query module keeps its own check SQL as a constant beside its code;
 these fragments are the shared pieces: the cleaned read runs, the merged
 analyses and the day/rounding/label expressions. The SQL is used by tests to
 check the Spark plans against an independent engine over the same tables.

@@ -52,7 +52,9 @@ def _write_snapshot(spark: SparkSession, folder: str, out_dir: str, merged: Data
     )
     reads, analyses = reopen_snapshot(spark, out_dir)
     written["counts_per_country"] = files.write_delimited(
-        read_counts.country_counts(reads), posixpath.join(out_dir, "counts_per_country"), header=False
+        read_counts.country_counts(reads).orderBy("country"),
+        posixpath.join(out_dir, "counts_per_country"),
+        header=False,
     )
     monthly = read_counts.month_counts(reads)
     written["counts_per_month"] = files.write_delimited(

@@ -1,4 +1,4 @@
-"""Map datasets and country lookups agree with their reference SQL."""
+"""Map datasets and country lookups agree with their check SQL."""
 
 import functools
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_check_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert compare_with_sql(job(spark, folder), folder, sql) == []
 

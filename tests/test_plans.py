@@ -11,7 +11,7 @@ from seqtally.sources import export_lines, files
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_summary_matches_reference_sql(spark, request, which):
+def test_summary_matches_check_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert compare_with_sql(summary.report_summary(spark, folder), folder, summary.REPORT_SUMMARY_SQL) == []
 

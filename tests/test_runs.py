@@ -1,4 +1,4 @@
-"""Run-level analyses agree with their reference SQL; snapshot upserts obey their laws."""
+"""Run-level analyses agree with their check SQL; snapshot upserts obey their laws."""
 
 import pytest
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_check_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert compare_with_sql(job(spark, folder), folder, sql) == []
 

@@ -1,4 +1,4 @@
-"""Landed lines, feed pages and written datasets: reference SQL, brute force and round trips."""
+"""Landed lines, feed pages and written datasets: check SQL, brute force and round trips."""
 
 import csv
 import json
