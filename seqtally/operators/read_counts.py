@@ -85,6 +85,20 @@ def cumulative_read_series(spark: SparkSession, folder: str) -> DataFrame:
     return cumulative_series(month_counts(read_runs_clean(spark, folder)))
 
 
+def monthly_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned read runs per reported country and publication month, with a running total per country.
+
+    The per-country growth curve behind the report's cumulative chart; the
+    window runs above the (country, month) aggregate, one partition per country
+    of at most one row per month.
+    """
+    cleaned = _reported(read_runs_clean(spark, folder))
+    monthly = cleaned.groupBy("country", month_key("first_public").alias("month")).count()
+    return _running_total(monthly, "month", partition_cols=("country",)).select(
+        "country", "month", "count", "cumulative"
+    )
+
+
 def distinct_country_count(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = _reported(read_runs_clean(spark, folder))
     return cleaned.agg(F.count_distinct("country").alias("country_count"))
@@ -366,6 +380,14 @@ CUMULATIVE_READ_SERIES_SQL = (
 FROM (SELECT substr(first_public, 1, 7) AS month, count(*) AS count FROM cleaned_reads GROUP BY 1) m"""
 )
 
+MONTHLY_COUNTRY_COUNTS_SQL = (
+    _CLEAN
+    + f"""SELECT country, month, count,
+       CAST(sum(count) OVER (PARTITION BY country ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative
+FROM (SELECT country, substr(first_public, 1, 7) AS month, count(*) AS count FROM cleaned_reads
+      WHERE {_REPORTED} GROUP BY 1, 2) m"""
+)
+
 DISTINCT_COUNTRY_COUNT_SQL = _CLEAN + f"SELECT count(DISTINCT country) AS country_count FROM cleaned_reads WHERE {_REPORTED}"
 
 DATA_FREEZE_DATE_SQL = _CLEAN + f"SELECT max({_DAY}) AS data_freeze FROM cleaned_reads"

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import unicodedata
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
@@ -117,7 +118,8 @@ def spelling_suggestions(spark: SparkSession, rows: DataFrame, dim_table: DataFr
     counts = mappable(rows).groupBy(strip_region("country").alias("country")).agg(
         F.count(F.lit(1)).alias("row_count")
     )
-    resolved = dim.resolve(counts)
+    # One row per spelling, reused by the unknown list, the known list and its size check.
+    resolved = dim.resolve(counts).persist(StorageLevel.MEMORY_AND_DISK)
     unknown = resolved.where(F.col("country_code").isNull()).select("country", "row_count")
     known = known_spellings(
         dim_table,

@@ -14,6 +14,8 @@ from __future__ import annotations
 import logging
 import posixpath
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -42,33 +44,58 @@ def reopen_snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataF
     return reads, analyses
 
 
-def _write_snapshot(spark: SparkSession, folder: str, out_dir: str, merged: DataFrame, written: dict):
-    """Cleaned reads and analyses as Parquet tables, then the two count files from the written reads."""
-    written["snapshot_reads"] = files.write_counted(
-        cleaning.read_runs_clean(spark, folder), posixpath.join(out_dir, "snapshot_reads")
-    )
-    written["snapshot_analyses"] = files.write_counted(
-        cleaning.clean_analysis_rows(merged), posixpath.join(out_dir, "snapshot_analyses")
-    )
-    reads, analyses = reopen_snapshot(spark, out_dir)
-    written["counts_per_country"] = files.write_delimited(
-        read_counts.country_counts(reads).orderBy("country"),
-        posixpath.join(out_dir, "counts_per_country"),
-        header=False,
-    )
-    monthly = read_counts.month_counts(reads)
-    written["counts_per_month"] = files.write_delimited(
-        monthly.orderBy("month"), posixpath.join(out_dir, "counts_per_month"), header=True
+def _run_all(writers: dict, parallel: int) -> dict:
+    """Run independent writes as concurrent Spark jobs; return their observed row counts.
+
+    The jobs share one SparkContext; running a few at once overlaps their
+    scheduling and small final stages instead of leaving cores idle between them.
+    """
+    if parallel <= 1:
+        return {name: write() for name, write in writers.items()}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(write) for name, write in writers.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def _write_snapshot_tables(spark: SparkSession, folder: str, out_dir: str, merged: DataFrame, parallel: int) -> dict:
+    return _run_all(
+        {
+            "snapshot_reads": lambda: files.write_counted(
+                cleaning.read_runs_clean(spark, folder), posixpath.join(out_dir, "snapshot_reads")
+            ),
+            "snapshot_analyses": lambda: files.write_counted(
+                cleaning.clean_analysis_rows(merged), posixpath.join(out_dir, "snapshot_analyses")
+            ),
+        },
+        parallel,
     )
-    return reads, analyses, monthly
 
 
-def snapshot_build(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def _count_file_writers(reads: DataFrame, out_dir: str) -> dict:
+    """Country counts (no header, key order) and month counts (header month, count)."""
+    return {
+        "counts_per_country": lambda: files.write_delimited(
+            read_counts.country_counts(reads).orderBy("country"),
+            posixpath.join(out_dir, "counts_per_country"),
+            header=False,
+        ),
+        "counts_per_month": lambda: files.write_delimited(
+            read_counts.month_counts(reads).orderBy("month"),
+            posixpath.join(out_dir, "counts_per_month"),
+            header=True,
+        ),
+    }
+
+
+def snapshot_build(
+    spark: SparkSession, folder: str, out_dir: str | None = None, parallel: int = 4
+) -> DataFrame:
     """Clean both inputs, write the country and month count files, save both cleaned tables."""
     out_dir = out_dir or fresh_folder(spark, "snapshot_build")
     merged = cleaning.merged_analyses(spark, folder)
-    written: dict = {}
-    _write_snapshot(spark, folder, out_dir, merged, written)
+    written = _write_snapshot_tables(spark, folder, out_dir, merged, parallel)
+    reads, _ = reopen_snapshot(spark, out_dir)
+    written.update(_run_all(_count_file_writers(reads, out_dir), parallel))
     return _manifest(spark, written)
 
 
@@ -78,35 +105,45 @@ def report_build(
     out_dir: str | None = None,
     period_from: str = PERIOD_FROM,
     period_to: str = PERIOD_TO,
+    parallel: int = 4,
 ) -> DataFrame:
     """One whole report for a period: statistics, text, series and six maps; returns the manifest."""
     out_dir = out_dir or fresh_folder(spark, "report_build")
-    written: dict = {}
     merged = cleaning.merged_analyses(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written["merged_analyses"] = files.write_delimited(
-            merged, posixpath.join(out_dir, "merged_analyses"), sep=",", header=True
-        )
-        reads, analyses, monthly = _write_snapshot(spark, folder, out_dir, merged, written)
-        written["cumulative_series"] = files.write_delimited(
+        written = {
+            "merged_analyses": files.write_delimited(
+                merged, posixpath.join(out_dir, "merged_analyses"), sep=",", header=True
+            )
+        }
+        written.update(_write_snapshot_tables(spark, folder, out_dir, merged, parallel))
+        reads, analyses = reopen_snapshot(spark, out_dir)
+        writers = _count_file_writers(reads, out_dir)
+        monthly = read_counts.month_counts(reads)
+        writers["cumulative_series"] = lambda: files.write_delimited(
             read_counts.cumulative_series(monthly).orderBy("month"),
             posixpath.join(out_dir, "cumulative_series"),
             header=True,
         )
         summary = summary_row(reads, analyses, period_from, period_to)
-        written["report_text"] = files.write_lines_in_order(
+        writers["report_text"] = lambda: files.write_lines_in_order(
             report_lines(summary, period_from), posixpath.join(out_dir, "report_text")
         )
         dim = geo.CountryDimension.load(spark, folder)
         raw_reads = tables.load(spark, folder, tables.READ_RUNS).select("country", "first_public")
         new_reads = geo.window_on_text(raw_reads, "first_public", period_from, period_to)
+
+        def map_writer(rows, continents, dataset):
+            def write():
+                map_df = geo.country_map(rows, dim, continents, report=continents is None)[0]
+                return files.write_delimited(map_df, posixpath.join(out_dir, dataset), header=True)
+
+            return write
+
         for name, rows in (("map_all", raw_reads), ("map_new", new_reads), ("map_analysed", merged)):
             for suffix, continents in (("world", None), ("eu", ("EU",))):
-                map_df = geo.country_map(rows, dim, continents, report=continents is None)[0]
-                dataset = f"{name}_{suffix}"
-                written[dataset] = files.write_delimited(
-                    map_df, posixpath.join(out_dir, dataset), header=True
-                )
+                writers[f"{name}_{suffix}"] = map_writer(rows, continents, f"{name}_{suffix}")
+        written.update(_run_all(writers, parallel))
     finally:
         merged.unpersist()
     log.info("report written to %s", out_dir)

@@ -10,6 +10,7 @@ CASES = [
     (rc.counts_per_country, rc.COUNTS_PER_COUNTRY_SQL),
     (rc.counts_per_month, rc.COUNTS_PER_MONTH_SQL),
     (rc.cumulative_read_series, rc.CUMULATIVE_READ_SERIES_SQL),
+    (rc.monthly_country_counts, rc.MONTHLY_COUNTRY_COUNTS_SQL),
     (rc.distinct_country_count, rc.DISTINCT_COUNTRY_COUNT_SQL),
     (rc.data_freeze_date, rc.DATA_FREEZE_DATE_SQL),
     (rc.period_growth, rc.PERIOD_GROWTH_SQL),
