@@ -37,3 +37,8 @@ def thousands(n) -> Column:
 def log_count(n) -> Column:
     """Natural logarithm of a count, the colour scale of the maps."""
     return F.log(_col(n).cast("double"))
+
+
+def hover_text(name, n) -> Column:
+    """Map label: 'Country : <ISO name><br>Count: <count with comma thousands>'."""
+    return F.concat(F.lit("Country : "), _col(name), F.lit("<br>Count: "), thousands(n))

@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
-from seqtally.functions import log_count, month_key, strip_region, thousands
+from seqtally.functions import hover_text, log_count, month_key, strip_region, thousands
 from seqtally.operators.cleaning import merge_analysis_rows
 from seqtally.operators.read_counts import PERIOD_FROM, PERIOD_TO
 from seqtally.operators.sqltext import MERGED_ANALYSES_CTE, thousands_sql
@@ -160,9 +160,7 @@ def map_rows(resolved: DataFrame, dim: CountryDimension, continents=None) -> Dat
         "country_code",
         "count",
         log_count("count").alias("log_count"),
-        F.concat(
-            F.lit("Country : "), F.col("code_name"), F.lit("<br>Count: "), thousands("count")
-        ).alias("text"),
+        hover_text("code_name", "count").alias("text"),
     )
 
 
