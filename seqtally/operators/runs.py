@@ -55,28 +55,43 @@ def fresh_rows(spark: SparkSession, folder: str) -> DataFrame:
 # -- coverage -------------------------------------------------------------------------------
 
 
-def coverage_by_country(cleaned_reads: DataFrame, analyses: DataFrame) -> DataFrame:
-    """Per reported country: distinct runs, how many of them were analysed, and the share."""
-    by_run = (
+def analysed_run_ids(history: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Distinct run ids of the merged analyses.
+
+    De-duplicating the fresh extract cannot change which run ids occur, so the
+    ids are taken straight from both sources (header rows dropped) and only the
+    one id column is shuffled.
+    """
+    old = history.where(~is_header_country("country")).select(as_text("run_accession").alias("run_accession"))
+    new = fresh.where(~is_header_country("country")).select(as_text("run_id").alias("run_accession"))
+    return old.unionByName(new).distinct()
+
+
+def coverage_by_country(cleaned_reads: DataFrame, analysed_ids: DataFrame) -> DataFrame:
+    """Per reported country: distinct runs, how many of them were analysed, and the share.
+
+    Reads are repartitioned by run once; the (run, country) de-duplication and
+    the join with the distinct analysed ids both reuse that partitioning.
+    """
+    pairs = (
         cleaned_reads.where(is_reported_country("country"))
-        .groupBy("run_accession")
-        .agg(F.collect_set("country").alias("countries"))
-    )
-    analysed_ids = (
-        analyses.select(F.col("run_id").alias("run_accession"))
+        .select("run_accession", "country")
+        .repartition("run_accession")
         .distinct()
-        .withColumn("analysed", F.lit(True))
     )
-    joined = by_run.join(analysed_ids, "run_accession", "left")
-    per_country = joined.select(F.explode("countries").alias("country"), "analysed")
-    out = per_country.groupBy("country").agg(
+    flagged = analysed_ids.withColumn("analysed", F.lit(True))
+    out = pairs.join(flagged, "run_accession", "left").groupBy("country").agg(
         F.count(F.lit(1)).alias("runs"), F.count("analysed").alias("analysed")
     )
     return out.withColumn("coverage_pct", percent("analysed", "runs"))
 
 
 def analysis_coverage_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage_by_country(read_runs_clean(spark, folder), merged_analyses(spark, folder))
+    ids = analysed_run_ids(
+        tables.load(spark, folder, tables.ANALYSED_HISTORY),
+        tables.load(spark, folder, tables.ANALYSED_RUNS),
+    )
+    return coverage_by_country(read_runs_clean(spark, folder), ids)
 
 
 def analysed_runs_without_reads(spark: SparkSession, folder: str) -> DataFrame:
