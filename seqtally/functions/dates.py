@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # A calendar day at the start of the text, alone or followed by a space or 'T'.
-ISO_DAY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:$|[ T])"
-ISO_MONTH = r"^[0-9]{4}-[0-9]{2}$"
-ISO_YEAR = r"^[0-9]{4}$"
+# "\z" is the very end of the text; "$" would also match before a final newline.
+ISO_DAY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:\z|[ T])"
+ISO_MONTH = r"^[0-9]{4}-[0-9]{2}\z"
+ISO_YEAR = r"^[0-9]{4}\z"
 
 
 def _col(c) -> Column:
