@@ -21,7 +21,7 @@ from seqtally.functions import (
     percent,
     strip_region,
 )
-from seqtally.operators.cleaning import fill_text, merge_analysis_rows, merged_analyses, read_runs_clean
+from seqtally.operators.cleaning import fill_text, merged_analyses, read_runs_clean
 from seqtally.operators.sqltext import (
     CLEANED_READS_CTE,
     FRESH_ANALYSES_CTE,

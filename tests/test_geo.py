@@ -1,6 +1,5 @@
 """Map datasets and country lookups agree with their check SQL."""
 
-import functools
 
 import pytest
 
