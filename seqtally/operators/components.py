@@ -42,6 +42,8 @@ def shared_key_links(reads: DataFrame, keys=("sample_accession", "experiment_acc
             F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).alias("value")) for k in keys])
         ).alias("k"),
     ).select("run_accession", "k.key", "k.value").where(F.col("value") != "")
+    # Copies of a row collapse in each task before the shuffle.
+    tagged = tagged.distinct()
     hubs = tagged.groupBy("key", "value").agg(F.min("run_accession").alias("hub"))
     edges = tagged.join(hubs, ["key", "value"]).select(
         F.col("run_accession").alias("u"), F.col("hub").alias("v")

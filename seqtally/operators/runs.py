@@ -1,9 +1,9 @@
 """Run-level analyses: coverage, snapshot history, duplicates and data audits.
 
 Joins here are between large tables keyed by run accession. Each side is
-first reduced to one row per run (an aggregate with map-side combining), so
-the join shuffles each run once and the aggregate's hash partitioning on the
-run is reused by the join instead of a second exchange.
+first reduced by an aggregate with map-side partial aggregation, so copies of
+a run (one group of copies may be a large share of all rows) collapse inside
+each task before anything is shuffled or joined.
 """
 
 from __future__ import annotations
@@ -70,13 +70,13 @@ def analysed_run_ids(history: DataFrame, fresh: DataFrame) -> DataFrame:
 def coverage_by_country(cleaned_reads: DataFrame, analysed_ids: DataFrame) -> DataFrame:
     """Per reported country: distinct runs, how many of them were analysed, and the share.
 
-    Reads are repartitioned by run once; the (run, country) de-duplication and
-    the join with the distinct analysed ids both reuse that partitioning.
+    (run, country) pairs are de-duplicated with map-side partial aggregation
+    before any shuffle, so copies of a run collapse inside each task; the join
+    then sees at most a few rows per run.
     """
     pairs = (
         cleaned_reads.where(is_reported_country("country"))
         .select("run_accession", "country")
-        .repartition("run_accession")
         .distinct()
     )
     flagged = analysed_ids.withColumn("analysed", F.lit(True))
@@ -201,12 +201,12 @@ def snapshot_new_runs(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_read_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Run accessions exported more than once, and how many distinct versions they have.
 
-    Repartitioning on the run first satisfies both aggregations (by all eight
-    values, then by run) with one shuffle.
+    Counting exact versions first lets each task collapse its copies before
+    the shuffle (map-side partial aggregation), so even a run copied into a
+    large share of all rows reaches the second aggregate as a few version rows.
     """
     rows = fill_text(tables.load(spark, folder, tables.READ_RUNS), tables.READ_COLUMNS)
-    rows = rows.where(F.col("country") != "country").repartition("run_accession")
-    versions = rows.groupBy(*tables.READ_COLUMNS).count()
+    versions = rows.where(F.col("country") != "country").groupBy(*tables.READ_COLUMNS).count()
     per_run = versions.groupBy("run_accession").agg(
         F.sum("count").alias("occurrences"), F.count(F.lit(1)).alias("versions")
     )

@@ -53,6 +53,8 @@ def test_period_guard_reaches_the_scan(spark, sf0001):
     assert "LessThan(first_public," in plan
 
 
-def test_duplicates_shuffle_once(spark, sf0001):
+def test_duplicates_are_combined_before_the_shuffle(spark, sf0001):
     plan = _plan(runs.duplicate_read_runs(spark, sf0001))
-    assert plan.count("Exchange hashpartitioning") == 1
+    first_exchange = plan.rindex("Exchange hashpartitioning")
+    assert "partial_count" in plan[first_exchange:]
+    assert "REPARTITION_BY_COL" not in plan
