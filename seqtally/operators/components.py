@@ -116,14 +116,25 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
 
 def sample_groups(reads: DataFrame) -> DataFrame:
-    """run_accession, group_id (smallest run of its group), group_size (distinct runs)."""
+    """run_accession, group_id (smallest run of its group), group_size (distinct runs).
+
+    Group sizes are counted over the linked runs only (the edge list plus each
+    root); all runs are then shuffled once, to meet their group, and a run
+    without links is its own group of one.
+    """
     runs = reads.select("run_accession").distinct()
     roots = connected_components(shared_key_links(reads))
-    labelled = runs.join(roots, runs.run_accession == roots.node, "left").select(
-        "run_accession", F.coalesce("root", "run_accession").alias("group_id")
+    members = roots.select(F.col("node").alias("run_accession"), F.col("root").alias("group_id")).unionByName(
+        roots.select(F.col("root").alias("run_accession"), F.col("root").alias("group_id")).distinct()
+    )
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    linked = members.join(sizes, "group_id")
+    labelled = runs.join(linked, "run_accession", "left")
+    return labelled.select(
+        "run_accession",
+        F.coalesce("group_id", "run_accession").alias("group_id"),
+        F.coalesce("group_size", F.lit(1).cast("bigint")).alias("group_size"),
     )
-    sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return labelled.join(sizes, "group_id").select("run_accession", "group_id", "group_size")
 
 
 def run_sample_groups(spark: SparkSession, folder: str) -> DataFrame:

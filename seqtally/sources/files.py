@@ -77,7 +77,7 @@ def materialize_once(spark: SparkSession, path: str, build, label: str = "extrac
     """
     if is_complete(spark, path):
         df = spark.read.parquet(path)
-        log.info("%s reused at %s", label, path)
+        log.info("%s reused at %s with %d data rows", label, path, df.count())
     else:
         rows = write_counted(build(), path)
         df = spark.read.parquet(path)
