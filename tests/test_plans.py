@@ -86,3 +86,13 @@ def test_extract_reuse_returns_built_rows(spark, sf0001, tmp_path):
     other = os.path.join(os.path.dirname(sf0001), "sf0.01")
     reused = build.reads_extract_reuse(spark, other, loc)  # a changed input does not replace a complete extract
     assert reused.count() == first.count()
+
+
+def test_report_text_carries_the_summary_figures(spark, sf0001):
+    row = summary.report_summary(spark, sf0001).first().asDict()
+    text = "\n".join(r["line"] for r in summary.report_text(spark, sf0001).orderBy("line_no").collect())
+    assert f"data freeze: {row['data_freeze']}" in text
+    assert f"- TOTAL: {row['total']}" in text and f"- OTHER: {row['other']}" in text
+    assert f"totals {row['all_count']} read sets from {row['country_count']} countries, a {row['pct_increase']}% increase" in text
+    assert f"{row['ena_pct']}% of global data" in text and f"remaining {row['other_pct']}%" in text
+    assert f"{row['analyses_count']} data sets first published from {row['min_date']} to {row['max_date']}" in text
