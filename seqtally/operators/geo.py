@@ -376,13 +376,14 @@ _MAPPABLE = f"country IS NOT NULL AND country NOT IN ({_quoted(MAP_SENTINELS + M
 
 def _resolved_sql(source: str, extra: str = "") -> str:
     """Spelling counts of ``source`` (a relation with a raw country column), resolved."""
-    sel_extra = f", {extra}" if extra else ""
+    inner_extra = f", {extra}" if extra else ""
+    outer_extra = f", s.{extra}" if extra else ""
     return f"""resolved AS (
-  SELECT s.country{', s.' + extra if extra else ''}, s.count,
+  SELECT s.country{outer_extra}, s.count,
          coalesce(a.alpha_3, n.code, c.code) AS country_code,
          CASE WHEN a.alpha_3 IS NOT NULL THEN 'alias' WHEN n.code IS NOT NULL THEN 'name'
               WHEN c.code IS NOT NULL THEN 'common_name' END AS matched_by
-  FROM (SELECT split_part(country, ':', 1) AS country{sel_extra}, count(*) AS count
+  FROM (SELECT split_part(country, ':', 1) AS country{inner_extra}, count(*) AS count
         FROM {source} WHERE {_MAPPABLE} GROUP BY ALL) s
   LEFT JOIN aliases a ON s.country = a.spelling
   LEFT JOIN name_lookup n ON lower(s.country) = n.k
