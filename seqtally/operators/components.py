@@ -100,7 +100,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     spark = edges.sparkSession
     work = fresh_folder(spark, "components")
-    fs, _ = files._fs_path(spark, work)
+    fs, _ = files.fs_path(spark, work)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     current = _store(_normalised(edges), posixpath.join(work, "round=0"))
     if _is_star_forest(current):
