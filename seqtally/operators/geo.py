@@ -164,17 +164,36 @@ def map_rows(resolved: DataFrame, dim: CountryDimension, continents=None) -> Dat
     )
 
 
-def country_map(rows: DataFrame, dim: CountryDimension, continents=None, report: bool = True):
+class UnresolvedCountries(ValueError):
+    """Raised when spellings resolve to no code and the caller asked for an error."""
+
+
+def country_map(
+    rows: DataFrame,
+    dim: CountryDimension,
+    continents=None,
+    report: bool = True,
+    on_unresolved: str = "report",
+):
     """Map dataset of raw rows, and the spellings that nothing resolves.
 
-    The per-spelling aggregate is persisted (one row per spelling) so that the
-    unresolved report and the map share one scan of the input.
+    ``on_unresolved``: ``report`` logs the unresolved spellings and leaves
+    them out, ``error`` raises listing every one of them, ``ignore`` leaves
+    them out silently (``report=False`` is the same as ``ignore``). The
+    per-spelling aggregate is persisted (one row per spelling) so that the
+    check and the map share one scan of the input.
     """
+    if on_unresolved not in ("report", "error", "ignore"):
+        raise ValueError(f"on_unresolved must be report, error or ignore, not {on_unresolved!r}")
     resolved = dim.resolve(spelling_counts(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     unresolved = resolved.where(F.col("country_code").isNull()).select(
         "country", F.col("count").alias("row_count")
     )
-    if report:
+    if on_unresolved == "error":
+        names = [r["country"] for r in unresolved.orderBy("country").collect()]
+        if names:
+            raise UnresolvedCountries(f"{len(names)} country spellings resolve to no code: {names!r}")
+    elif report and on_unresolved == "report":
         report_unresolved(unresolved)
     return map_rows(resolved, dim, continents), unresolved
 

@@ -57,3 +57,16 @@ def test_continent_filter_on_hand_rows(spark):
     empty = geo.country_map(rows, d, continents=["US"], report=False)[0]
     assert empty.count() == 0
     assert tuple(geo.legend(empty).first()) == (None,) * 6
+
+
+def test_unresolved_policy(spark):
+    dim = geo.CountryDimension(
+        spark,
+        spark.createDataFrame([("ES", "ESP", "Spain", None, "EU")], "alpha_2 string, alpha_3 string, name string, common_name string, continent string"),
+    )
+    rows = spark.createDataFrame([("Spain",), ("Atlantis",), (" Spain",)], "country string")
+    with pytest.raises(geo.UnresolvedCountries, match="Atlantis"):
+        geo.country_map(rows, dim, on_unresolved="error")
+    kept, unresolved = geo.country_map(rows, dim, on_unresolved="ignore")
+    assert [r["country"] for r in kept.collect()] == ["Spain"]
+    assert sorted(r["country"] for r in unresolved.collect()) == [" Spain", "Atlantis"]
