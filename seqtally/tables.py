@@ -58,10 +58,35 @@ EXPORT_LINES = "export_lines"
 COUNTRY_CODES = "country_codes"
 
 
+
+def _text(columns) -> str:
+    return ", ".join(f"{c} string" for c in columns)
+
+
+# Declared schemas of the inputs: reads never infer a schema from file footers,
+# and a file with other physical types fails loudly instead of changing a result.
+SCHEMAS = {
+    READ_RUNS: _text(READ_COLUMNS),
+    ANALYSED_RUNS: _text(ANALYSIS_COLUMNS),
+    ANALYSED_HISTORY: _text(HISTORY_COLUMNS),
+    SEQUENCE_RECORDS: _text(SEQUENCE_COLUMNS),
+    METADATA_PAGES: "fetch_id bigint, skip bigint, page_limit int, http_status int, fetched_at timestamp, body string",
+    EXPORT_LINES: "line_id bigint, file_name string, line_no bigint, line string",
+    COUNTRY_CODES: "alpha_2 string, alpha_3 string, name string, common_name string, continent string",
+}
+
+
 def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one input table with its declared schema.
+
+    Catalyst prunes columns and pushes filters into the scan; tables without a
+    declared schema are read with the schema of their files.
+    """
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
