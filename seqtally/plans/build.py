@@ -7,13 +7,13 @@ figures are derived from that written table (which also cuts lineage); the
 merged analyses are persisted while their three outputs are written. The
 maps read only the two columns they need from the raw reads, because their
 sentinel rules apply to the country before its region is stripped.
+Independent outputs are written as concurrent Spark jobs of one session.
 """
 
 from __future__ import annotations
 
 import logging
 import posixpath
-
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
