@@ -90,3 +90,8 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def load_catalog_table(spark: SparkSession, table: str, columns) -> DataFrame:
+    """Read the named columns of a table registered in the session catalog (a warehouse extract)."""
+    return spark.table(table).select(*columns)

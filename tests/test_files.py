@@ -57,3 +57,12 @@ def test_json_page_files(spark, tmp_path):
     (tmp_path / "p1.json").write_text("[]")
     rows = [tuple(r) for r in delimited.read_json_page_files(spark, str(tmp_path)).collect()]
     assert rows == [("R1", "X1", "", "Ü", "0", "")]
+
+
+def test_catalog_table_columns(spark, sf0001):
+    from seqtally import tables
+
+    spark.read.parquet(f"{sf0001}/analysed_runs.parquet").createOrReplaceTempView("warehouse_extract")
+    df = tables.load_catalog_table(spark, "warehouse_extract", tables.ANALYSIS_COLUMNS)
+    assert df.columns == list(tables.ANALYSIS_COLUMNS)
+    assert df.count() == spark.read.parquet(f"{sf0001}/analysed_runs.parquet").count()
