@@ -17,7 +17,7 @@ import posixpath
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
 from seqtally.operators import cleaning, geo, read_counts
@@ -35,15 +35,47 @@ def _manifest(spark: SparkSession, written: dict) -> DataFrame:
     return spark.createDataFrame(sorted(written.items()), MANIFEST_SCHEMA)
 
 
+# The saved read snapshot is partitioned by this column: the first four
+# characters of first_public, so later period queries read only their years.
+SNAPSHOT_PARTITION = "publication_year"
+SNAPSHOT_READS_SCHEMA = (
+    ", ".join(f"{c} string" for c in (*tables.READ_COLUMNS, "report_platform"))
+    + f", {SNAPSHOT_PARTITION} string"
+)
+SNAPSHOT_ANALYSES_SCHEMA = ", ".join(f"{c} string" for c in tables.ANALYSIS_COLUMNS)
+
+
+def _snapshot_reads(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(SNAPSHOT_READS_SCHEMA).parquet(posixpath.join(out_dir, "snapshot_reads"))
+
+
 def reopen_snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Reopen the saved cleaned tables and register them as the views ``reads`` and ``analyses``."""
-    reads = spark.read.parquet(posixpath.join(out_dir, "snapshot_reads"))
-    analyses = spark.read.parquet(posixpath.join(out_dir, "snapshot_analyses"))
+    reads = _snapshot_reads(spark, out_dir).drop(SNAPSHOT_PARTITION)
+    analyses = spark.read.schema(SNAPSHOT_ANALYSES_SCHEMA).parquet(posixpath.join(out_dir, "snapshot_analyses"))
     reads.createOrReplaceTempView("reads")
     analyses.createOrReplaceTempView("analyses")
     return reads, analyses
 
 
+def snapshot_reads_published(
+    spark: SparkSession, out_dir: str, lo: str | None = None, hi: str | None = None
+) -> DataFrame:
+    """Saved cleaned reads that can have a publication day in [lo, hi), reading only those years.
+
+    A day in [lo, hi) starts with a year text between lo[:4] and hi[:4], so
+    the year partitions outside that range are pruned unread; callers still
+    apply their exact day test.
+    """
+    reads = _snapshot_reads(spark, out_dir)
+    year = F.col(SNAPSHOT_PARTITION)
+    if lo is not None:
+        reads = reads.where(year >= F.lit(lo[:4]))
+    if hi is not None:
+        reads = reads.where(year <= F.lit(hi[:4]))
+    return reads.drop(SNAPSHOT_PARTITION)
+
+
 def _run_all(writers: dict, parallel: int) -> dict:
     """Run independent writes as concurrent Spark jobs; return their observed row counts.
 
@@ -61,7 +93,11 @@ def _write_snapshot_tables(spark: SparkSession, folder: str, out_dir: str, merge
     return _run_all(
         {
             "snapshot_reads": lambda: files.write_counted(
-                cleaning.read_runs_clean(spark, folder), posixpath.join(out_dir, "snapshot_reads")
+                cleaning.read_runs_clean(spark, folder).withColumn(
+                    SNAPSHOT_PARTITION, F.substring("first_public", 1, 4)
+                ),
+                posixpath.join(out_dir, "snapshot_reads"),
+                partition_by=(SNAPSHOT_PARTITION,),
             ),
             "snapshot_analyses": lambda: files.write_counted(
                 cleaning.clean_analysis_rows(merged), posixpath.join(out_dir, "snapshot_analyses")

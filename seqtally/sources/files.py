@@ -34,11 +34,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) -> int:
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by=(), **options) -> int:
     """Write ``df`` and return its row count, observed during the write itself (no second pass)."""
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").format(fmt).options(**options).save(path)
+    writer = observed.write.mode("overwrite").format(fmt).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return int(obs.get["rows"])
 
 

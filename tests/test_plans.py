@@ -96,3 +96,17 @@ def test_report_text_carries_the_summary_figures(spark, sf0001):
     assert f"totals {row['all_count']} read sets from {row['country_count']} countries, a {row['pct_increase']}% increase" in text
     assert f"{row['ena_pct']}% of global data" in text and f"remaining {row['other_pct']}%" in text
     assert f"{row['analyses_count']} data sets first published from {row['min_date']} to {row['max_date']}" in text
+
+
+def test_saved_reads_prune_months_outside_a_period(spark, sf0001, tmp_path):
+    out = str(tmp_path / "snap")
+    build.snapshot_build(spark, sf0001, out)
+    in_period = build.snapshot_reads_published(spark, out, "2021-06-14", "2021-07-10")
+    plan = in_period._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(publication_year" in plan
+    growth = read_counts.growth(in_period, "2021-06-14", "2021-07-10").first()
+    reopened = build.reopen_snapshot(spark, out)[0]
+    assert reopened.columns == cleaning.clean_reads(spark, sf0001).columns
+    lo = read_counts.growth(build.snapshot_reads_published(spark, out, None, "2021-07-10"), "2021-06-14", "2021-07-10").first()
+    assert tuple(lo) == tuple(read_counts.period_growth(spark, sf0001).first())
+    assert growth["all_count"] - growth["old_count"] == lo["all_count"] - lo["old_count"]
