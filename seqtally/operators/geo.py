@@ -66,6 +66,8 @@ MAP_SENTINELS = ("not collected", "-")
 
 # Largest dimension or alias table that is broadcast to every task.
 DIMENSION_MAX_ROWS = 100_000
+# Most unresolved spellings named in a log line or an error message.
+MAX_LISTED = 1_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
@@ -190,9 +192,10 @@ def country_map(
         "country", F.col("count").alias("row_count")
     )
     if on_unresolved == "error":
-        names = [r["country"] for r in unresolved.orderBy("country").collect()]
-        if names:
-            raise UnresolvedCountries(f"{len(names)} country spellings resolve to no code: {names!r}")
+        total = unresolved.count()
+        if total:
+            shown = [r["country"] for r in unresolved.orderBy("country").limit(MAX_LISTED).collect()]
+            raise UnresolvedCountries(f"{total} country spellings resolve to no code, first {len(shown)}: {shown!r}")
     elif report and on_unresolved == "report":
         report_unresolved(unresolved)
     return map_rows(resolved, dim, continents), unresolved
