@@ -35,6 +35,7 @@ def test_eu_map_is_subset_of_world(spark, sf001):
 
 
 def test_continent_filter_on_hand_rows(spark):
+    # made-up dimension and country values for the test
     dim = spark.createDataFrame(
         [
             ("CA", "CAN", "Canada", None, "NA"),
@@ -60,6 +61,7 @@ def test_continent_filter_on_hand_rows(spark):
 
 
 def test_unresolved_policy(spark):
+    # made-up dimension and spellings for the test
     dim = geo.CountryDimension(
         spark,
         spark.createDataFrame([("ES", "ESP", "Spain", None, "EU")], "alpha_2 string, alpha_3 string, name string, common_name string, continent string"),
