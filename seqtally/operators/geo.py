@@ -141,6 +141,10 @@ class CountryDimension:
         return out.select(*[F.col(c) for c in df.columns], "code_name", "continent")
 
 
+class UnresolvedCountries(ValueError):
+    """Raised when spellings resolve to no code and the caller asked for an error."""
+
+
 def mappable(rows: DataFrame, column: str = "country") -> DataFrame:
     """Rows whose raw country is present and not a sentinel or missing-value word."""
     c = F.col(column)
@@ -166,30 +170,37 @@ def map_rows(resolved: DataFrame, dim: CountryDimension, continents=None) -> Dat
     )
 
 
-class UnresolvedCountries(ValueError):
-    """Raised when spellings resolve to no code and the caller asked for an error."""
-
-
-def country_map(
+def country_maps(
     rows: DataFrame,
     dim: CountryDimension,
-    continents=None,
+    subsets: dict,
     report: bool = True,
     on_unresolved: str = "report",
-):
-    """Map dataset of raw rows, and the spellings that nothing resolves.
+) -> tuple[dict, DataFrame]:
+    """Resolved spelling counts of several row subsets from one scan of ``rows``.
+
+    ``subsets`` maps a name to a row condition (``None`` for every row); the
+    first subset is the one whose unresolved spellings are checked. Returns
+    ``{name: (country, count, country_code, matched_by)}`` with the spellings
+    having at least one row in that subset, and the unresolved spellings.
 
     ``on_unresolved``: ``report`` logs the unresolved spellings and leaves
-    them out, ``error`` raises listing every one of them, ``ignore`` leaves
-    them out silently (``report=False`` is the same as ``ignore``). The
-    per-spelling aggregate is persisted (one row per spelling) so that the
-    check and the map share one scan of the input.
+    them out, ``error`` raises naming them, ``ignore`` leaves them out
+    silently (``report=False`` is the same as ``ignore``). The per-spelling
+    aggregate is persisted (one row per spelling) so that the check and every
+    subset share the one scan.
     """
     if on_unresolved not in ("report", "error", "ignore"):
         raise ValueError(f"on_unresolved must be report, error or ignore, not {on_unresolved!r}")
-    resolved = dim.resolve(spelling_counts(rows)).persist(StorageLevel.MEMORY_AND_DISK)
-    unresolved = resolved.where(F.col("country_code").isNull()).select(
-        "country", F.col("count").alias("row_count")
+    aggregates = [
+        (F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(f"n_{name}")
+        for name, cond in subsets.items()
+    ]
+    counts = mappable(rows).groupBy(strip_region("country").alias("country")).agg(*aggregates)
+    resolved = dim.resolve(counts).persist(StorageLevel.MEMORY_AND_DISK)
+    first = f"n_{next(iter(subsets))}"
+    unresolved = resolved.where(F.col("country_code").isNull() & (F.col(first) > 0)).select(
+        "country", F.col(first).alias("row_count")
     )
     if on_unresolved == "error":
         total = unresolved.count()
@@ -198,7 +209,25 @@ def country_map(
             raise UnresolvedCountries(f"{total} country spellings resolve to no code, first {len(shown)}: {shown!r}")
     elif report and on_unresolved == "report":
         report_unresolved(unresolved)
-    return map_rows(resolved, dim, continents), unresolved
+    per_subset = {
+        name: resolved.where(F.col(f"n_{name}") > 0).select(
+            "country", F.col(f"n_{name}").alias("count"), "country_code", "matched_by"
+        )
+        for name in subsets
+    }
+    return per_subset, unresolved
+
+
+def country_map(
+    rows: DataFrame,
+    dim: CountryDimension,
+    continents=None,
+    report: bool = True,
+    on_unresolved: str = "report",
+):
+    """Map dataset of raw rows, and the spellings that nothing resolves (see ``country_maps``)."""
+    per_subset, unresolved = country_maps(rows, dim, {"all": None}, report, on_unresolved)
+    return map_rows(per_subset["all"], dim, continents), unresolved
 
 
 def report_unresolved(unresolved: DataFrame, show: int = 50) -> int:
@@ -223,10 +252,15 @@ def map_all_reads_eu(spark: SparkSession, folder: str) -> DataFrame:
     return map_all_reads(spark, folder, continents=("EU",))
 
 
-def window_on_text(rows: DataFrame, column: str, period_from: str, period_to: str) -> DataFrame:
-    """from < value < to compared as text (NULL never passes); reaches the Parquet scan."""
+def in_text_window(column: str, period_from: str, period_to: str):
+    """from < value < to compared as text; NULL never passes."""
     c = F.col(column)
-    return rows.where((c > F.lit(period_from)) & (c < F.lit(period_to)))
+    return (c > F.lit(period_from)) & (c < F.lit(period_to))
+
+
+def window_on_text(rows: DataFrame, column: str, period_from: str, period_to: str) -> DataFrame:
+    """Rows inside the text window; as a filter it reaches the Parquet scan."""
+    return rows.where(in_text_window(column, period_from, period_to))
 
 
 def map_new_reads(

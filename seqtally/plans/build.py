@@ -6,7 +6,8 @@ parsed once: the cleaned read snapshot is written first and the read-run
 figures are derived from that written table (which also cuts lineage); the
 merged analyses are persisted while their three outputs are written. The
 maps read only the two columns they need from the raw reads, because their
-sentinel rules apply to the country before its region is stripped.
+sentinel rules apply to the country before its region is stripped, and one
+per-spelling aggregate of each input feeds all of that input's maps.
 Independent outputs are written as concurrent Spark jobs of one session.
 """
 
@@ -165,20 +166,28 @@ def report_build(
         writers["report_text"] = lambda: files.write_lines_in_order(
             report_lines(summary, period_from), posixpath.join(out_dir, "report_text")
         )
+        # One aggregate per input feeds every map of it: all reads and the
+        # period's new reads are counted per spelling in the same scan.
         dim = geo.CountryDimension.load(spark, folder)
         raw_reads = tables.load(spark, folder, tables.READ_RUNS).select("country", "first_public")
-        new_reads = geo.window_on_text(raw_reads, "first_public", period_from, period_to)
+        read_maps, _ = geo.country_maps(
+            raw_reads,
+            dim,
+            {"all": None, "new": geo.in_text_window("first_public", period_from, period_to)},
+        )
+        analysed_maps, _ = geo.country_maps(merged, dim, {"analysed": None})
+        counted = {"map_all": read_maps["all"], "map_new": read_maps["new"], "map_analysed": analysed_maps["analysed"]}
 
-        def map_writer(rows, continents, dataset):
+        def map_writer(resolved, continents, dataset):
             def write():
-                map_df = geo.country_map(rows, dim, continents, report=continents is None)[0]
+                map_df = geo.map_rows(resolved, dim, continents)
                 return files.write_delimited(map_df, posixpath.join(out_dir, dataset), header=True)
 
             return write
 
-        for name, rows in (("map_all", raw_reads), ("map_new", new_reads), ("map_analysed", merged)):
+        for name, resolved in counted.items():
             for suffix, continents in (("world", None), ("eu", ("EU",))):
-                writers[f"{name}_{suffix}"] = map_writer(rows, continents, f"{name}_{suffix}")
+                writers[f"{name}_{suffix}"] = map_writer(resolved, continents, f"{name}_{suffix}")
         written.update(_run_all(writers, parallel))
     finally:
         merged.unpersist()

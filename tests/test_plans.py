@@ -110,3 +110,18 @@ def test_saved_reads_prune_months_outside_a_period(spark, sf0001, tmp_path):
     lo = read_counts.growth(build.snapshot_reads_published(spark, out, None, "2021-07-10"), "2021-06-14", "2021-07-10").first()
     assert tuple(lo) == tuple(read_counts.period_growth(spark, sf0001).first())
     assert growth["all_count"] - growth["old_count"] == lo["all_count"] - lo["old_count"]
+
+
+def test_report_maps_equal_the_map_queries(spark, sf0001, tmp_path):
+    out = str(tmp_path / "report")
+    build.report_build(spark, sf0001, out)
+    schema = "country string, country_code string, count bigint, log_count double, text string"
+    cases = {
+        "map_all_world": geo.map_all_reads(spark, sf0001),
+        "map_new_eu": geo.map_new_reads(spark, sf0001, continents=("EU",)),
+        "map_new_world": geo.map_new_reads(spark, sf0001),
+        "map_analysed_eu": geo.map_analysed_runs(spark, sf0001, ("EU",)),
+    }
+    for dataset, want in cases.items():
+        got = files.read_delimited(spark, os.path.join(out, dataset), schema)
+        assert compare_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], rel=1e-12) == [], dataset
