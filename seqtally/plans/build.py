@@ -213,12 +213,16 @@ def metadata_page_harvest(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def cumulative_read_series(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Monthly counts and running total, written as TSV with a header in month order."""
+    """Monthly counts and their running total; the series file (header month, count) is written in month order.
+
+    The file holds the monthly counts the growth chart accumulates; the
+    returned rows also carry the running total.
+    """
     out_dir = out_dir or fresh_folder(spark, "cumulative_read_series")
     series = read_counts.cumulative_read_series(spark, folder).orderBy("month").persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    files.write_delimited(series, posixpath.join(out_dir, "cumulative_series"), header=True)
+    files.write_delimited(series.select("month", "count"), posixpath.join(out_dir, "cumulative_series"), header=True)
     return series
 
 

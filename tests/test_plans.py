@@ -125,3 +125,17 @@ def test_report_maps_equal_the_map_queries(spark, sf0001, tmp_path):
     for dataset, want in cases.items():
         got = files.read_delimited(spark, os.path.join(out, dataset), schema)
         assert compare_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], rel=1e-12) == [], dataset
+
+
+def test_series_file_has_month_and_count_in_order(spark, sf0001, tmp_path):
+    out = str(tmp_path / "series")
+    rows = build.cumulative_read_series(spark, sf0001, out).collect()
+    folder = os.path.join(out, "cumulative_series")
+    lines = []
+    for part in sorted(p for p in os.listdir(folder) if p.startswith("part-")):
+        with open(os.path.join(folder, part), encoding="utf-8") as fh:
+            body = fh.read().splitlines()
+        assert body[0] == "month\tcount"
+        lines += body[1:]
+    months = [line.split("\t")[0].strip('"') for line in lines]
+    assert months == sorted(months) == [r["month"] for r in rows]
