@@ -58,3 +58,18 @@ def test_duplicates_are_combined_before_the_shuffle(spark, sf0001):
     first_exchange = plan.rindex("Exchange hashpartitioning")
     assert "partial_count" in plan[first_exchange:]
     assert "REPARTITION_BY_COL" not in plan
+
+
+def test_dimension_over_the_bound_falls_back_to_shuffle_joins(spark, sf0001, monkeypatch):
+    want = sorted(tuple(r) for r in geo.map_all_reads(spark, sf0001).collect())
+    monkeypatch.setattr(geo, "DIMENSION_MAX_ROWS", 10)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = geo.map_all_reads(spark, sf0001)
+        plan = _plan(df)
+        got = sorted(tuple(r) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan
+    assert got == want
