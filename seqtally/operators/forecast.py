@@ -61,7 +61,7 @@ def fit_trend(actuals: DataFrame, fit_months: int = FIT_MONTHS) -> DataFrame:
     den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(den != 0, (F.col("n") * F.col("stc") - F.col("st") * F.col("sc")) / den).otherwise(0.0)
     fit = sums.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sc") - F.col("slope") * F.col("st")) / F.col("n")
+        "intercept", F.try_divide(F.col("sc") - F.col("slope") * F.col("st"), F.col("n"))
     )
     sse = F.col("scc") - F.col("intercept") * F.col("sc") - F.col("slope") * F.col("stc")
     return fit.withColumn(
@@ -71,8 +71,11 @@ def fit_trend(actuals: DataFrame, fit_months: int = FIT_MONTHS) -> DataFrame:
 
 
 def forecast(actuals: DataFrame, horizon: int = HORIZON, fit_months: int = FIT_MONTHS) -> DataFrame:
-    """Actual months followed by ``horizon`` forecast months with a 95% band."""
-    fit = fit_trend(actuals, fit_months)
+    """Actual months followed by ``horizon`` forecast months with a 95% band.
+
+    No complete month gives no forecast; fewer than three give no band.
+    """
+    fit = fit_trend(actuals, fit_months).where(F.col("n") > 0)
     ahead = fit.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     ).withColumn("t", F.col("t_end") + F.col("step"))
@@ -81,7 +84,7 @@ def forecast(actuals: DataFrame, horizon: int = HORIZON, fit_months: int = FIT_M
         "t",
         F.lit("forecast").alias("kind"),
         F.greatest(mean, F.lit(0.0)).alias("count"),
-        F.greatest(mean - F.lit(Z95) * F.col("sigma"), F.lit(0.0)).alias("lower"),
+        F.when(F.col("sigma").isNotNull(), F.greatest(mean - F.lit(Z95) * F.col("sigma"), F.lit(0.0))).alias("lower"),
         (mean + F.lit(Z95) * F.col("sigma")).alias("upper"),
     )
     observed = actuals.select(

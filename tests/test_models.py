@@ -172,3 +172,17 @@ def test_suggestions_match_brute_force(spark):
              "South Korea", "State of Palestine", "Iran", "West Bank"]
     # Spain and Czech Republic also resolve in the data; they are already in the list
     assert math.isclose(got["Turkiye"]["score"], round(_cosine_by_hand("Turkiye", "Türkiye", known), 4), abs_tol=1e-4)
+
+
+def test_forecast_edges(spark):
+    from seqtally import tables
+    from seqtally.operators import cleaning
+
+    schema = tables.SCHEMAS[tables.READ_RUNS]
+    # made-up read runs for the test
+    none_dated = cleaning.clean_read_rows(spark.createDataFrame([("R1", "E", "", "", "", "", "bad", "Spain")], schema))
+    assert forecast.forecast(forecast.monthly_actuals(none_dated)).count() == 0
+    one_month = cleaning.clean_read_rows(spark.createDataFrame([("R1", "E", "", "", "", "", "2021-06-30", "Spain")], schema))
+    rows = forecast.forecast(forecast.monthly_actuals(one_month)).orderBy("month").collect()
+    assert [r["kind"] for r in rows] == ["actual"] + ["forecast"] * forecast.HORIZON
+    assert all(r["lower"] is None and r["upper"] is None for r in rows)
