@@ -70,19 +70,21 @@ def suggest(unknown: DataFrame, known: DataFrame, min_score: float = MIN_SCORE)
 
     ``unknown`` has a ``country`` column; ``known`` has (cand, code, source).
     """
-    known = known.withColumn("cand_id", F.concat_ws("\u0001", "cand", "code"))
+    # Known spellings and both vector tables are small (bounded by the
+    # dimension and the spelling vocabulary) and each is used several times.
+    known = known.withColumn("cand_id", F.concat_ws("\u0001", "cand", "code")).persist(StorageLevel.MEMORY_AND_DISK)
     n_known = known.count()
     k_grams = trigram_counts(known, "cand_id", "cand")
     idf = k_grams.groupBy("gram").agg(
         (F.log(F.lit(1.0 + n_known) / (F.count(F.lit(1)) + 1.0)) + 1.0).alias("idf")
     )
     unseen_idf = F.log(F.lit(1.0 + n_known)) + 1.0
-    k_vec = k_grams.join(idf, "gram").withColumn("w", F.col("tf") * F.col("idf"))
+    k_vec = k_grams.join(idf, "gram").withColumn("w", F.col("tf") * F.col("idf")).persist(StorageLevel.MEMORY_AND_DISK)
     k_norm = k_vec.groupBy("cand_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("k_norm"))
     u_grams = trigram_counts(unknown, "country", "country")
     u_vec = u_grams.join(idf, "gram", "left").withColumn(
         "w", F.col("tf") * F.coalesce(F.col("idf"), unseen_idf)
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     u_norm = u_vec.groupBy("country").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("u_norm"))
     k_side = k_vec.select("gram", "cand_id", F.col("w").alias("kw"))
     if n_known <= DIMENSION_MAX_ROWS:
