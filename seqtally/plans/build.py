@@ -80,32 +80,37 @@ def snapshot_reads_published(
 def _run_all(writers: dict, parallel: int) -> dict:
     """Run independent writes as concurrent Spark jobs; return their observed row counts.
 
-    The jobs share one SparkContext; running a few at once overlaps their
-    scheduling and small final stages instead of leaving cores idle between them.
+    A writer returns the row count of its dataset, or a dict of counts when it
+    writes several. The jobs share one SparkContext; running a few at once
+    overlaps their scheduling and small final stages instead of leaving cores
+    idle between them.
     """
     if parallel <= 1:
-        return {name: write() for name, write in writers.items()}
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        futures = {name: pool.submit(write) for name, write in writers.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
-def _write_snapshot_tables(spark: SparkSession, folder: str, out_dir: str, merged: DataFrame, parallel: int) -> dict:
-    return _run_all(
-        {
-            "snapshot_reads": lambda: files.write_counted(
-                cleaning.read_runs_clean(spark, folder).withColumn(
-                    SNAPSHOT_PARTITION, F.substring("first_public", 1, 4)
-                ),
-                posixpath.join(out_dir, "snapshot_reads"),
-                partition_by=(SNAPSHOT_PARTITION,),
-            ),
-            "snapshot_analyses": lambda: files.write_counted(
-                cleaning.clean_analysis_rows(merged), posixpath.join(out_dir, "snapshot_analyses")
+        results = {name: write() for name, write in writers.items()}
+    else:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            futures = {name: pool.submit(write) for name, write in writers.items()}
+            results = {name: f.result() for name, f in futures.items()}
+    counts = {}
+    for name, result in results.items():
+        counts.update(result if isinstance(result, dict) else {name: result})
+    return counts
+
+
+def _snapshot_table_writers(spark: SparkSession, folder: str, out_dir: str, merged: DataFrame) -> dict:
+    """Writers of the cleaned read snapshot (partitioned by year) and the cleaned analyses."""
+    return {
+        "snapshot_reads": lambda: files.write_counted(
+            cleaning.read_runs_clean(spark, folder).withColumn(
+                SNAPSHOT_PARTITION, F.substring("first_public", 1, 4)
             ),
-        },
-        parallel,
-    )
+            posixpath.join(out_dir, "snapshot_reads"),
+            partition_by=(SNAPSHOT_PARTITION,),
+        ),
+        "snapshot_analyses": lambda: files.write_counted(
+            cleaning.clean_analysis_rows(merged), posixpath.join(out_dir, "snapshot_analyses")
+        ),
+    }
 
 
 def _count_file_writers(reads: DataFrame, out_dir: str) -> dict:
@@ -130,7 +135,7 @@ def snapshot_build(
     """Clean both inputs, write the country and month count files, save both cleaned tables."""
     out_dir = out_dir or fresh_folder(spark, "snapshot_build")
     merged = cleaning.merged_analyses(spark, folder)
-    written = _write_snapshot_tables(spark, folder, out_dir, merged, parallel)
+    written = _run_all(_snapshot_table_writers(spark, folder, out_dir, merged), parallel)
     reads, _ = reopen_snapshot(spark, out_dir)
     written.update(_run_all(_count_file_writers(reads, out_dir), parallel))
     return _manifest(spark, written)
@@ -148,12 +153,41 @@ def report_build(
     out_dir = out_dir or fresh_folder(spark, "report_build")
     merged = cleaning.merged_analyses(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # The merged CSV materialises the persisted merge before other jobs share it.
         written = {
             "merged_analyses": files.write_delimited(
                 merged, posixpath.join(out_dir, "merged_analyses"), sep=",", header=True
             )
         }
-        written.update(_write_snapshot_tables(spark, folder, out_dir, merged, parallel))
+        dim = geo.CountryDimension.load(spark, folder)
+        raw_reads = tables.load(spark, folder, tables.READ_RUNS).select("country", "first_public")
+
+        def maps_of(rows, subsets: dict, datasets: dict):
+            """One per-spelling aggregate of ``rows`` feeds the world and EU maps of every subset."""
+
+            def write():
+                per_subset, _ = geo.country_maps(rows, dim, subsets)
+                counts = {}
+                for subset, prefix in datasets.items():
+                    for suffix, continents in (("world", None), ("eu", ("EU",))):
+                        map_df = geo.map_rows(per_subset[subset], dim, continents)
+                        dataset = f"{prefix}_{suffix}"
+                        counts[dataset] = files.write_delimited(map_df, posixpath.join(out_dir, dataset), header=True)
+                return counts
+
+            return write
+
+        # Phase two: the snapshot tables and every map (the maps need no snapshot).
+        phase_two = _snapshot_table_writers(spark, folder, out_dir, merged)
+        phase_two["read_maps"] = maps_of(
+            raw_reads,
+            {"all": None, "new": geo.in_text_window("first_public", period_from, period_to)},
+            {"all": "map_all", "new": "map_new"},
+        )
+        phase_two["analysed_maps"] = maps_of(merged, {"analysed": None}, {"analysed": "map_analysed"})
+        written.update(_run_all(phase_two, parallel))
+
+        # Phase three: figures derived from the written snapshot.
         reads, analyses = reopen_snapshot(spark, out_dir)
         writers = _count_file_writers(reads, out_dir)
         monthly = read_counts.month_counts(reads)
@@ -166,28 +200,6 @@ def report_build(
         writers["report_text"] = lambda: files.write_lines_in_order(
             report_lines(summary, period_from), posixpath.join(out_dir, "report_text")
         )
-        # One aggregate per input feeds every map of it: all reads and the
-        # period's new reads are counted per spelling in the same scan.
-        dim = geo.CountryDimension.load(spark, folder)
-        raw_reads = tables.load(spark, folder, tables.READ_RUNS).select("country", "first_public")
-        read_maps, _ = geo.country_maps(
-            raw_reads,
-            dim,
-            {"all": None, "new": geo.in_text_window("first_public", period_from, period_to)},
-        )
-        analysed_maps, _ = geo.country_maps(merged, dim, {"analysed": None})
-        counted = {"map_all": read_maps["all"], "map_new": read_maps["new"], "map_analysed": analysed_maps["analysed"]}
-
-        def map_writer(resolved, continents, dataset):
-            def write():
-                map_df = geo.map_rows(resolved, dim, continents)
-                return files.write_delimited(map_df, posixpath.join(out_dir, dataset), header=True)
-
-            return write
-
-        for name, resolved in counted.items():
-            for suffix, continents in (("world", None), ("eu", ("EU",))):
-                writers[f"{name}_{suffix}"] = map_writer(resolved, continents, f"{name}_{suffix}")
         written.update(_run_all(writers, parallel))
     finally:
         merged.unpersist()
