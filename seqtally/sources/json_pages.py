@@ -32,7 +32,7 @@ PAGE_SCHEMA = T.ArrayType(
 
 def valid_fetches(pages: DataFrame) -> DataFrame:
     """Successful fetches whose body is a JSON array (error objects are not pages)."""
-    return pages.where((F.col("http_status") == 200) & F.ltrim(F.col("body")).startswith("["))
+    return pages.where((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\["))
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ _ELEMENTS = ", ".join(
 def page_harvest_sql(keep_skip: bool = False) -> str:
     skip = "skip, " if keep_skip else ""
     return f"""WITH valid AS (
-  SELECT * FROM metadata_pages WHERE http_status = 200 AND ltrim(body) LIKE '[%'),
+  SELECT * FROM metadata_pages WHERE http_status = 200 AND regexp_matches(body, '^\\s*\\[')),
 winners AS (
   SELECT skip, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM valid GROUP BY skip),
 elements AS (

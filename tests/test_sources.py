@@ -127,3 +127,14 @@ def test_materialize_once_reuses_complete_extract(spark, tmp_path):
     os.remove(os.path.join(path, "_SUCCESS"))  # as if the write had been interrupted
     rebuilt = files.materialize_once(spark, path, lambda: spark.range(5).toDF("x"))
     assert rebuilt.count() == 5
+
+
+def test_array_bodies_may_start_with_whitespace(spark):
+    import pyspark.sql.functions as F
+
+    # made-up feed pages for the test
+    pages = spark.createDataFrame(
+        [(1, 0, 200, "2025-01-01 00:00:00", '\n  [{"ena_run":"R1"}]'), (2, 1000, 200, "2025-01-01 00:00:01", '\t{"detail":"x"}')],
+        "fetch_id long, skip long, http_status int, fetched_at string, body string",
+    ).withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    assert [r["run_id"] for r in jp.harvest(pages).collect()] == ["R1"]
