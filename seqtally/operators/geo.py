@@ -176,6 +176,7 @@ def country_maps(
     subsets: dict,
     report: bool = True,
     on_unresolved: str = "report",
+    cached: list | None = None,
 ) -> tuple[dict, DataFrame]:
     """Resolved spelling counts of several row subsets from one scan of ``rows``.
 
@@ -188,7 +189,8 @@ def country_maps(
     them out, ``error`` raises naming them, ``ignore`` leaves them out
     silently (``report=False`` is the same as ``ignore``). The per-spelling
     aggregate is persisted (one row per spelling) so that the check and every
-    subset share the one scan.
+    subset share the one scan; pass a list as ``cached`` to receive it and
+    unpersist it when done.
     """
     if on_unresolved not in ("report", "error", "ignore"):
         raise ValueError(f"on_unresolved must be report, error or ignore, not {on_unresolved!r}")
@@ -198,6 +200,8 @@ def country_maps(
     ]
     counts = mappable(rows).groupBy(strip_region("country").alias("country")).agg(*aggregates)
     resolved = dim.resolve(counts).persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.append(resolved)
     first = f"n_{next(iter(subsets))}"
     unresolved = resolved.where(F.col("country_code").isNull() & (F.col(first) > 0)).select(
         "country", F.col(first).alias("row_count")

@@ -152,6 +152,7 @@ def report_build(
     """One whole report for a period: statistics, text, series and six maps; returns the manifest."""
     out_dir = out_dir or fresh_folder(spark, "report_build")
     merged = cleaning.merged_analyses(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [merged]
     try:
         # The merged CSV materialises the persisted merge before other jobs share it.
         written = {
@@ -166,7 +167,7 @@ def report_build(
             """One per-spelling aggregate of ``rows`` feeds the world and EU maps of every subset."""
 
             def write():
-                per_subset, _ = geo.country_maps(rows, dim, subsets)
+                per_subset, _ = geo.country_maps(rows, dim, subsets, cached=cached)
                 counts = {}
                 for subset, prefix in datasets.items():
                     for suffix, continents in (("world", None), ("eu", ("EU",))):
@@ -202,7 +203,8 @@ def report_build(
         )
         written.update(_run_all(writers, parallel))
     finally:
-        merged.unpersist()
+        for df in cached:
+            df.unpersist()
     log.info("report written to %s", out_dir)
     return _manifest(spark, written)
 
