@@ -253,6 +253,7 @@ def map_all_reads(spark: SparkSession, folder: str, continents=None) -> DataFram
 
 
 def map_all_reads_eu(spark: SparkSession, folder: str) -> DataFrame:
+    """The Europe map of all read runs (the report's second map panel)."""
     return map_all_reads(spark, folder, continents=("EU",))
 
 
@@ -282,6 +283,11 @@ def map_new_reads(
     return country_map(rows, dim, continents)[0]
 
 
+def map_new_reads_eu(spark: SparkSession, folder: str) -> DataFrame:
+    """The Europe map of read runs published inside the default period."""
+    return map_new_reads(spark, folder, continents=("EU",))
+
+
 def map_analysed_runs(spark: SparkSession, folder: str, continents=None) -> DataFrame:
     """Per-country counts of analysed runs (history plus de-duplicated fresh extract)."""
     dim = CountryDimension.load(spark, folder)
@@ -292,6 +298,11 @@ def map_analysed_runs(spark: SparkSession, folder: str, continents=None) -> Data
     return country_map(merged, dim, continents)[0]
 
 
+def map_analysed_runs_eu(spark: SparkSession, folder: str) -> DataFrame:
+    """The Europe map of analysed runs."""
+    return map_analysed_runs(spark, folder, continents=("EU",))
+
+
 def map_sequences(
     spark: SparkSession,
     folder: str,
@@ -471,7 +482,11 @@ MAP_ALL_READS_EU_SQL = map_sql("read_runs", ("EU",))
 MAP_NEW_READS_SQL = map_sql(
     f"(SELECT * FROM read_runs WHERE first_public > '{PERIOD_FROM}' AND first_public < '{PERIOD_TO}')"
 )
+MAP_NEW_READS_EU_SQL = map_sql(
+    f"(SELECT * FROM read_runs WHERE first_public > '{PERIOD_FROM}' AND first_public < '{PERIOD_TO}')", ("EU",)
+)
 MAP_ANALYSED_RUNS_SQL = map_sql("merged_analyses", prefix_ctes=MERGED_ANALYSES_CTE)
+MAP_ANALYSED_RUNS_EU_SQL = map_sql("merged_analyses", ("EU",), prefix_ctes=MERGED_ANALYSES_CTE)
 MAP_SEQUENCES_SQL = map_sql("sequence_records")
 
 LEGEND_STATS_SQL = f"""SELECT min(count) AS min_count, CAST(floor(avg(count)) AS BIGINT) AS mean_count,

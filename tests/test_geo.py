@@ -10,6 +10,8 @@ CASES = [
     (geo.map_all_reads, geo.MAP_ALL_READS_SQL),
     (geo.map_all_reads_eu, geo.MAP_ALL_READS_EU_SQL),
     (geo.map_new_reads, geo.MAP_NEW_READS_SQL),
+    (geo.map_new_reads_eu, geo.MAP_NEW_READS_EU_SQL),
+    (geo.map_analysed_runs_eu, geo.MAP_ANALYSED_RUNS_EU_SQL),
     (geo.map_analysed_runs, geo.MAP_ANALYSED_RUNS_SQL),
     (geo.map_sequences, geo.MAP_SEQUENCES_SQL),
     (geo.legend_stats, geo.LEGEND_STATS_SQL),
