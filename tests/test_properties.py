@@ -5,8 +5,10 @@ import re
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from seqtally import tables
+from seqtally.functions import iso_day
 from seqtally.operators import cleaning, read_counts
 
 # Made-up values for the test, chosen to hit the edge cases of the rules.
@@ -68,3 +70,23 @@ def test_cleaning_counts_and_growth_follow_the_rules(spark, rows):
     totals = {r[1]: r[2] for r in read_counts.platform_totals(cleaned).collect()}
     assert totals["TOTAL"] == sum(buckets.values())
     assert all(totals[b] == buckets.get(b, 0) for b in ("ILLUMINA", "OXFORD_NANOPORE", "OTHER"))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(DATES, min_size=1, max_size=40))
+def test_pushed_down_text_range_keeps_every_row_the_day_test_keeps(spark, values):
+    # made-up publication dates for the test
+    raw = spark.createDataFrame(
+        [(f"R{i}", "", "", "", "", "", v, "Spain") for i, v in enumerate(values)],
+        ", ".join(f"{c} string" for c in tables.READ_COLUMNS),
+    )
+    exact = read_counts.growth(cleaning.clean_read_rows(raw), "2021-06-14", "2021-07-10").first()
+    c = raw["first_public"]
+    guarded = cleaning.clean_read_rows(raw.where((c >= "2021-06-14") & (c < "2021-07-10")))
+    day = iso_day("first_public")
+    in_period = guarded.where(
+        (day >= F.lit("2021-06-14").cast("date")) & (day < F.lit("2021-07-10").cast("date"))
+    ).count()
+    assert in_period == exact["all_count"] - exact["old_count"]
+    before_end = read_counts.growth(cleaning.clean_read_rows(raw.where(c < "2021-07-10")), "2021-06-14", "2021-07-10").first()
+    assert tuple(before_end) == tuple(exact)
