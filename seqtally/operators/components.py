@@ -16,7 +16,6 @@ from __future__ import annotations
 import logging
 import posixpath
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
@@ -95,21 +94,18 @@ def _store(df: DataFrame, path: str) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, root) for every node with an edge; root is the smallest node of its component.
 
-    Links that already form stars are returned as they are (persisted, no
-    round). Otherwise each round's edge set is written once to the shared
-    folder and read back, which computes it once and cuts the lineage;
-    superseded rounds written by this call are removed.
+    Links that already form stars are returned as they are. Each round's edge
+    set is written once to the shared folder and read back, which computes it
+    once and cuts the lineage; superseded rounds written by this call are
+    removed.
     """
     spark = edges.sparkSession
-    first = _normalised(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    if _is_star_forest(first):
-        # Links that already form stars (no run in two groups) need no round.
-        return first.select(F.col("u").alias("node"), F.col("v").alias("root"))
     work = fresh_folder(spark, "components")
     fs, _ = files.fs_path(spark, work)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    current = _store(first, posixpath.join(work, "round=0"))
-    first.unpersist()
+    current = _store(_normalised(edges), posixpath.join(work, "round=0"))
+    if _is_star_forest(current):
+        return current.select(F.col("u").alias("node"), F.col("v").alias("root"))
     for rounds in range(1, max_rounds + 1):
         nxt = _store(_small_star(_large_star(current)), posixpath.join(work, f"round={rounds}"))
         fs.delete(jvm_path(posixpath.join(work, f"round={rounds - 1}")), True)

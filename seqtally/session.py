@@ -10,6 +10,7 @@ registered as the checkpoint folder of the session.
 from __future__ import annotations
 
 import posixpath
+import re
 import tempfile
 import uuid
 
@@ -36,13 +37,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the checkpoint folder already set on
-    the context). Only if neither is set, a temporary folder is created and
-    registered, which is what local tests rely on.
+    the context). If neither is set, a local session gets a temporary folder;
+    on a cluster, whose executors do not share the driver's disk, that is an
+    error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="seqtally-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
