@@ -27,7 +27,8 @@ def _stretches(docs: DataFrame, least_words: int) -> DataFrame:
         "doc_id", "row_key", "pos", F.xxhash64("line").alias("id"), F.regexp_count("line", F.lit(r"\S+")).alias("words")
     )
     lines = written(lines, "lines")
-    repeated = lines.groupBy("id").count().where("count > 1").select("id")
+    # Written, so that both sides of the join are plain shuffles and a very common line can be split.
+    repeated = written(lines.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
     in_text = Window.partitionBy("row_key").orderBy("pos")
     kept = lines.join(repeated, "id").repartition("row_key").dropDuplicates(["row_key", "pos"])
     runs = kept.withColumn("run", F.col("pos") - F.row_number().over(in_text)).groupBy("row_key", "run")

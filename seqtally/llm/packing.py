@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import math
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,48 +29,81 @@ SEPARATOR = 0  # id after each document
 CELL_PIECES = 50_000
 EXCHANGES = 4  # at most so many rounds after the first
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 400_000  # per Python worker
+REMEMBERED_WORDS = 600_000  # per Python worker
 
 PIECES = "piece int, start bigint, length bigint, ids binary"
 
 
-class _WordIds(dict):
+_MARKS = string.punctuation.encode()
+
+
+class _WordIds:
     """Ids of white-space separated words, as little-endian 32-bit integers.
 
-    The vocabulary never joins characters across white space, so each word is
-    encoded once and then looked up.
+    The vocabulary never joins characters across white space, nor letters
+    with a punctuation mark, so each word is encoded once and then looked up.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        # A comma or full stop after a letter is always a token of its own.
-        if word[-1:] in b",." and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            encoded = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        size = self.tokenizer.get_vocab_size()
+        self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+        self.known: dict[bytes, bytes] = {}
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _add_plain(self, words: list[bytes]) -> None:
+        """Encode words of letters only together; each ends at an id that ends a word."""
+        ids = self._encode(b" ".join(words).decode())
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):  # a letter that becomes several characters in lower case
+            self.known |= {w: self._encode(w.decode()).tobytes() for w in words}
+            return
+        raw = ids.tobytes()
+        for word, start, end in zip(words, [0, *ends[:-1].tolist()], ends.tolist()):
+            self.known[word] = raw[4 * start : 4 * end]
+
+    def add(self, words: set[bytes]) -> None:
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        plain, marked = set(), []
+        for word in words - self.known.keys():
+            letters = word.rstrip(_MARKS)
+            if letters.decode().isalpha():
+                plain.add(letters)
+                if letters != word:
+                    marked.append((word, letters, word[len(letters) :]))
+            else:
+                self.known[word] = self._encode(word.decode()).tobytes()
+        new = list(plain - self.known.keys())
+        for first in range(0, len(new), 1000):
+            self._add_plain(new[first : first + 1000])
+        for word, letters, marks in marked:
+            if marks not in self.known:
+                self.known[marks] = self._encode(marks.decode()).tobytes()
+            self.known[word] = self.known[letters] + self.known[marks]
 
 
 _word_ids = functools.lru_cache(maxsize=1)(_WordIds)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def token_ids(text: str | None, tokenizer_path: str) -> bytes:
-    """The text's ids, as the tokenizer gives them without special tokens, in little-endian 32-bit integers."""
-    known = _word_ids(tokenizer_path)
+def _words(text: str | None) -> list[bytes]:
     raw = (text or "").encode("utf-8", "replace")
     # The vocabulary is lower case; only the special strings that begin with <| tell cases apart.
-    words = raw.split() if b"<|" in raw else raw.translate(_LOWER).split()
-    return b"".join([known[w] for w in words])
+    return raw.split() if b"<|" in raw else raw.translate(_LOWER).split()
+
+
+def token_ids(texts: list[str | None], tokenizer_path: str) -> list[bytes]:
+    """Each text's ids, as the tokenizer gives them without special tokens, in little-endian 32-bit integers."""
+    ids = _word_ids(tokenizer_path)
+    words = [_words(text) for text in texts]
+    ids.add(set().union(*words))
+    known = ids.known
+    return [b"".join([known[w] for w in own]) for own in words]
 
 
 def tokenized_pieces(
@@ -83,11 +117,11 @@ def tokenized_pieces(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
+            for at in range(0, len(batch), 500):
                 rows = []
-                part = batch.iloc[at : at + 1000]
-                for key, text in zip(part.iloc[:, 0], part.iloc[:, 1]):
-                    ids = token_ids(text, tokenizer_path) + separator
+                part = batch.iloc[at : at + 500]
+                for key, ids in zip(part["key"], token_ids(list(part["text"]), tokenizer_path)):
+                    ids += separator
                     for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                         own = ids[4 * start : 4 * (start + capacity)]
                         rows.append((key, piece, start, len(own) // 4, own))

@@ -33,9 +33,10 @@ def test_token_ids_are_the_tokenizers(spark):
     path = packing.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
     extra = ["<|endoftext|> a<|ENDOFTEXT|>B <|startoftext|>", "Σας ΣΑΣ İstanbul, ſ.", "a,b ,c ,. x.., 's.", "Á ́a"]
-    for text in [*ODD, *extra, *(prose(300) for _ in range(20))]:
+    sample = [*ODD, *extra, *(prose(300) for _ in range(20))]
+    for text, ids in zip(sample, packing.token_ids(sample, path)):
         want = tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(packing.token_ids(text, path), "<u4").tolist() == want, text
+        assert np.frombuffer(ids, "<u4").tolist() == want, text
 
 
 def test_packing_fills_every_sequence_without_gaps(spark):
