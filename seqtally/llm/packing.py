@@ -12,9 +12,11 @@ that saves sequences.
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import os
 import string
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,7 @@ SEPARATOR = 0  # id after each document
 CELL_PIECES = 50_000
 EXCHANGES = 4  # at most so many rounds after the first
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 600_000  # per Python worker
+REMEMBERED_WORDS = 700_000  # per Python worker
 
 PIECES = "piece int, start bigint, length bigint, ids binary"
 
@@ -68,12 +70,20 @@ class _WordIds:
 
     def add(self, words: set[bytes]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            # The commonest words came first; drop those of the last batch only.
+            for word in list(itertools.islice(reversed(self.known), len(self.known) - REMEMBERED_WORDS)):
+                del self.known[word]
+        encode = self.tokenizer.model.tokenize
         plain, marked = set(), []
         for word in words - self.known.keys():
             letters = word.rstrip(_MARKS)
-            if letters.decode().isalpha():
-                plain.add(letters)
+            ascii_only = letters.isalpha()
+            if ascii_only or letters.decode().isalpha():
+                if not ascii_only:
+                    plain.add(letters)
+                elif letters not in self.known:  # needs no normalising
+                    ids = [token.id for token in encode(letters.decode())]
+                    self.known[letters] = struct.pack(f"<{len(ids)}I", *ids)
                 if letters != word:
                     marked.append((word, letters, word[len(letters) :]))
             else:
