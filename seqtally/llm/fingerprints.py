@@ -9,8 +9,6 @@ characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
@@ -65,9 +63,8 @@ def fingerprint(text: Column, k: int = K, w: int = W) -> Column:
     """Fingerprint of a text column: array of (hash, position), by position."""
 
     @pandas_udf("hashes array<bigint>, positions array<bigint>")
-    def entries(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([winnow(t, k, w) for t in batch], columns=["hashes", "positions"])
+    def entries(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([winnow(t, k, w) for t in texts], columns=["hashes", "positions"])
 
     return entries(text)
 
