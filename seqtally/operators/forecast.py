@@ -13,26 +13,32 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from seqtally.functions import iso_day
 from seqtally.operators.cleaning import read_runs_clean
 
-FIT_MONTHS = 12
 HORIZON = 6
 Z95 = 1.959963984540054
 
 
-def monthly_actuals(cleaned: DataFrame) -> DataFrame:
-    """Read runs per calendar month of a valid publication day, with a month index t."""
+def monthly_actuals(cleaned: DataFrame, until: str | None = None) -> DataFrame:
+    """Read runs per calendar month of a valid publication day, with a month index t.
+
+    Days after ``until`` (today if not given) are taken for typing errors and left out.
+    Months without reads between the first and the last one count 0.
+    """
     day = iso_day("first_public")
+    last = F.lit(until).cast("date") if until else F.current_date()
     monthly = (
-        cleaned.where(day.isNotNull())
+        cleaned.where(day <= last)
         .groupBy(F.trunc(day, "month").alias("month_start"))
         .agg(F.count(F.lit(1)).alias("count"), F.max(day).alias("last_day"))
     )
-    return monthly.withColumn(
+    months = monthly.agg(F.min("month_start").alias("a"), F.max("month_start").alias("b")).where("a IS NOT NULL")
+    months = months.select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    return months.join(monthly, "month_start", "left").fillna(0, ["count"]).withColumn(
         "t", (F.year("month_start") * 12 + F.month("month_start") - 1).cast("long")
     )
 
 
-def fit_trend(actuals: DataFrame, fit_months: int = FIT_MONTHS) -> DataFrame:
-    """One row: the trend fitted on the last ``fit_months`` complete months.
+def fit_trend(actuals: DataFrame, fit_months: int | None = None) -> DataFrame:
+    """One row: the trend fitted on all complete months, or on the last ``fit_months`` of them.
 
     The latest month counts as complete only if it has a row on its last day;
     otherwise it is left out of the fit (a report usually freezes mid-month).
@@ -46,7 +52,9 @@ def fit_trend(actuals: DataFrame, fit_months: int = FIT_MONTHS) -> DataFrame:
         "t_end",
         F.when(F.col("freeze") == F.last_day("freeze"), F.col("t_last")).otherwise(F.col("t_last") - 1),
     )
-    window = marked.where((F.col("t") <= F.col("t_end")) & (F.col("t") > F.col("t_end") - fit_months))
+    window = marked.where(F.col("t") <= F.col("t_end"))
+    if fit_months is not None:
+        window = window.where(F.col("t") > F.col("t_end") - fit_months)
     c = F.col("count").cast("double")
     t = F.col("t").cast("double")
     sums = window.agg(
@@ -70,7 +78,7 @@ def fit_trend(actuals: DataFrame, fit_months: int = FIT_MONTHS) -> DataFrame:
     )
 
 
-def forecast(actuals: DataFrame, horizon: int = HORIZON, fit_months: int = FIT_MONTHS) -> DataFrame:
+def forecast(actuals: DataFrame, horizon: int = HORIZON, fit_months: int | None = None) -> DataFrame:
     """Actual months followed by ``horizon`` forecast months with a 95% band.
 
     No complete month gives no forecast; fewer than three give no band.
@@ -100,6 +108,6 @@ def forecast(actuals: DataFrame, horizon: int = HORIZON, fit_months: int = FIT_M
 
 
 def monthly_read_forecast(
-    spark: SparkSession, folder: str, horizon: int = HORIZON, fit_months: int = FIT_MONTHS
+    spark: SparkSession, folder: str, horizon: int = HORIZON, fit_months: int | None = None
 ) -> DataFrame:
     return forecast(monthly_actuals(read_runs_clean(spark, folder)), horizon, fit_months)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
@@ -24,6 +23,8 @@ from seqtally.functions import hover_text, log_count, month_key, strip_region, t
 from seqtally.operators.cleaning import merge_analysis_rows
 from seqtally.operators.read_counts import PERIOD_FROM, PERIOD_TO
 from seqtally.operators.sqltext import MERGED_ANALYSES_CTE, thousands_sql
+from seqtally.session import fresh_folder
+from seqtally.sources import files
 
 log = logging.getLogger("seqtally.geo")
 
@@ -66,13 +67,6 @@ MAP_SENTINELS = ("not collected", "-")
 
 # Largest dimension or alias table that is broadcast to every task.
 DIMENSION_MAX_ROWS = 100_000
-# Most unresolved spellings named in a log line or an error message.
-MAX_LISTED = 1_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def alias_table(spark: SparkSession, aliases=ALIASES) -> DataFrame:
@@ -176,7 +170,6 @@ def country_maps(
     subsets: dict,
     report: bool = True,
     on_unresolved: str = "report",
-    cached: list | None = None,
 ) -> tuple[dict, DataFrame]:
     """Resolved spelling counts of several row subsets from one scan of ``rows``.
 
@@ -188,9 +181,8 @@ def country_maps(
     ``on_unresolved``: ``report`` logs the unresolved spellings and leaves
     them out, ``error`` raises naming them, ``ignore`` leaves them out
     silently (``report=False`` is the same as ``ignore``). The per-spelling
-    aggregate is persisted (one row per spelling) so that the check and every
-    subset share the one scan; pass a list as ``cached`` to receive it and
-    unpersist it when done.
+    aggregate is stored (one row per spelling), so that the check and every
+    subset share the one scan.
     """
     if on_unresolved not in ("report", "error", "ignore"):
         raise ValueError(f"on_unresolved must be report, error or ignore, not {on_unresolved!r}")
@@ -199,18 +191,15 @@ def country_maps(
         for name, cond in subsets.items()
     ]
     counts = mappable(rows).groupBy(strip_region("country").alias("country")).agg(*aggregates)
-    resolved = dim.resolve(counts).persist(StorageLevel.MEMORY_AND_DISK)
-    if cached is not None:
-        cached.append(resolved)
+    resolved = files.stored(dim.resolve(counts), "spellings")
     first = f"n_{next(iter(subsets))}"
     unresolved = resolved.where(F.col("country_code").isNull() & (F.col(first) > 0)).select(
         "country", F.col(first).alias("row_count")
     )
     if on_unresolved == "error":
-        total = unresolved.count()
-        if total:
-            shown = [r["country"] for r in unresolved.orderBy("country").limit(MAX_LISTED).collect()]
-            raise UnresolvedCountries(f"{total} country spellings resolve to no code, first {len(shown)}: {shown!r}")
+        names = sorted(r["country"] for r in unresolved.select("country").toLocalIterator())
+        if names:
+            raise UnresolvedCountries(f"{len(names)} country spellings resolve to no code: {names!r}")
     elif report and on_unresolved == "report":
         report_unresolved(unresolved)
     per_subset = {
@@ -234,13 +223,13 @@ def country_map(
     return map_rows(per_subset["all"], dim, continents), unresolved
 
 
-def report_unresolved(unresolved: DataFrame, show: int = 50) -> int:
-    """Log the spellings that no lookup resolves (most frequent first); return how many."""
-    top = unresolved.orderBy(F.col("row_count").desc(), "country").limit(show).collect()
-    if top:
-        listed = ", ".join(f"{r['country']!r} ({r['row_count']})" for r in top)
-        log.warning("unresolved country spellings (up to %d shown): %s", show, listed)
-    return len(top)
+def report_unresolved(unresolved: DataFrame) -> int:
+    """Write all spellings that no lookup resolves, with their row counts; log where; return how many."""
+    path = fresh_folder(unresolved.sparkSession, "unresolved_countries")
+    rows = files.write_counted(unresolved, path)
+    if rows:
+        log.warning("%d unresolved country spellings, listed in %s", rows, path)
+    return rows
 
 
 # -- jobs -------------------------------------------------------------------------

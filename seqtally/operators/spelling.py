@@ -15,9 +15,9 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from seqtally.sources import files
 from seqtally import tables
 from seqtally.functions import strip_region
 from seqtally.operators.geo import ALIASES, DIMENSION_MAX_ROWS, CountryDimension, mappable
@@ -30,7 +30,6 @@ PLAIN = "".join(
     _NO_DECOMPOSITION.get(ch, unicodedata.normalize("NFKD", ch)[0]) for ch in ACCENTED
 )
 
-MIN_SCORE = 0.35
 
 
 def normalise(c) -> F.Column:
@@ -65,29 +64,29 @@ def known_spellings(dim_table: DataFrame, aliases_df: DataFrame, resolved: DataF
     return both.groupBy("cand", "code").agg(F.min("source").alias("source"))
 
 
-def suggest(unknown: DataFrame, known: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def suggest(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """Best known spelling for each unknown spelling by TF-IDF trigram cosine.
 
     ``unknown`` has a ``country`` column; ``known`` has (cand, code, source).
     """
     # Known spellings and both vector tables are small (bounded by the
     # dimension and the spelling vocabulary) and each is used several times.
-    known = known.withColumn("cand_id", F.concat_ws("\u0001", "cand", "code")).persist(StorageLevel.MEMORY_AND_DISK)
+    known = files.stored(known.withColumn("cand_id", F.concat_ws("\u0001", "cand", "code")), "known_spellings")
     n_known = known.count()
     k_grams = trigram_counts(known, "cand_id", "cand")
     idf = k_grams.groupBy("gram").agg(
         (F.log(F.lit(1.0 + n_known) / (F.count(F.lit(1)) + 1.0)) + 1.0).alias("idf")
     )
     unseen_idf = F.log(F.lit(1.0 + n_known)) + 1.0
-    k_vec = k_grams.join(idf, "gram").withColumn("w", F.col("tf") * F.col("idf")).persist(StorageLevel.MEMORY_AND_DISK)
+    k_vec = files.stored(k_grams.join(idf, "gram").withColumn("w", F.col("tf") * F.col("idf")), "known_vectors")
     k_norm = k_vec.groupBy("cand_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("k_norm"))
     u_grams = trigram_counts(unknown, "country", "country")
     u_vec = u_grams.join(idf, "gram", "left").withColumn(
         "w", F.col("tf") * F.coalesce(F.col("idf"), unseen_idf)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     u_norm = u_vec.groupBy("country").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("u_norm"))
     k_side = k_vec.select("gram", "cand_id", F.col("w").alias("kw"))
-    if n_known <= DIMENSION_MAX_ROWS:
+    if k_side.count() <= DIMENSION_MAX_ROWS:
         k_side = F.broadcast(k_side)
     dots = (
         u_vec.select("country", "gram", F.col("w").alias("uw"))
@@ -104,7 +103,7 @@ def suggest(unknown: DataFrame, known: DataFrame, min_score: float = MIN_SCORE)
     best = scored.groupBy("country").agg(
         F.max(F.struct("score", "code", "cand", "source")).alias("b")
     )
-    best = best.where(F.col("b.score") >= min_score).select(
+    best = best.select(
         "country",
         F.col("b.code").alias("suggested_code"),
         F.col("b.cand").alias("matched_text"),
@@ -121,7 +120,7 @@ def spelling_suggestions(spark: SparkSession, rows: DataFrame, dim_table: DataFr
         F.count(F.lit(1)).alias("row_count")
     )
     # One row per spelling, reused by the unknown list, the known list and its size check.
-    resolved = dim.resolve(counts).persist(StorageLevel.MEMORY_AND_DISK)
+    resolved = files.stored(dim.resolve(counts), "spellings")
     unknown = resolved.where(F.col("country_code").isNull()).select("country", "row_count")
     known = known_spellings(
         dim_table,

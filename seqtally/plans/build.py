@@ -4,7 +4,7 @@ Row counts in a manifest are observed while each dataset is written (an
 ``Observation`` on the write), never by a second pass. Each raw input is
 parsed once: the cleaned read snapshot is written first and the read-run
 figures are derived from that written table (which also cuts lineage); the
-merged analyses are persisted while their three outputs are written. The
+merged analyses are stored once for their three outputs. The
 maps read only the two columns they need from the raw reads, because their
 sentinel rules apply to the country before its region is stripped, and one
 per-spelling aggregate of each input feeds all of that input's maps.
@@ -17,7 +17,6 @@ import logging
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
@@ -151,68 +150,83 @@ def report_build(
 ) -> DataFrame:
     """One whole report for a period: statistics, text, series and six maps; returns the manifest."""
     out_dir = out_dir or fresh_folder(spark, "report_build")
-    merged = cleaning.merged_analyses(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [merged]
-    try:
-        # The merged CSV materialises the persisted merge before other jobs share it.
-        written = {
-            "merged_analyses": files.write_delimited(
-                merged, posixpath.join(out_dir, "merged_analyses"), sep=",", header=True
-            )
-        }
-        dim = geo.CountryDimension.load(spark, folder)
-        raw_reads = tables.load(spark, folder, tables.READ_RUNS).select("country", "first_public")
-
-        def maps_of(rows, subsets: dict, datasets: dict):
-            """One per-spelling aggregate of ``rows`` feeds the world and EU maps of every subset."""
-
-            def write():
-                per_subset, _ = geo.country_maps(rows, dim, subsets, cached=cached)
-                counts = {}
-                for subset, prefix in datasets.items():
-                    for suffix, continents in (("world", None), ("eu", ("EU",))):
-                        map_df = geo.map_rows(per_subset[subset], dim, continents)
-                        dataset = f"{prefix}_{suffix}"
-                        counts[dataset] = files.write_delimited(map_df, posixpath.join(out_dir, dataset), header=True)
-                return counts
-
-            return write
-
-        # Phase two: the snapshot tables and every map (the maps need no snapshot).
-        phase_two = _snapshot_table_writers(spark, folder, out_dir, merged)
-        phase_two["read_maps"] = maps_of(
-            raw_reads,
-            {"all": None, "new": geo.in_text_window("first_public", period_from, period_to)},
-            {"all": "map_all", "new": "map_new"},
+    merged = files.stored(cleaning.merged_analyses(spark, folder), "merged_analyses")
+    written = {
+        "merged_analyses": files.write_delimited(
+            merged, posixpath.join(out_dir, "merged_analyses"), sep=",", header=True
         )
-        phase_two["analysed_maps"] = maps_of(merged, {"analysed": None}, {"analysed": "map_analysed"})
-        written.update(_run_all(phase_two, parallel))
-
-        # Phase three: figures derived from the written snapshot.
-        reads, analyses = reopen_snapshot(spark, out_dir)
-        writers = _count_file_writers(reads, out_dir)
-        monthly = read_counts.month_counts(reads)
-        writers["cumulative_series"] = lambda: files.write_delimited(
-            read_counts.cumulative_series(monthly).orderBy("month"),
-            posixpath.join(out_dir, "cumulative_series"),
-            header=True,
-        )
-        summary = summary_row(reads, analyses, period_from, period_to)
-        writers["report_text"] = lambda: files.write_lines_in_order(
-            report_lines(summary, period_from), posixpath.join(out_dir, "report_text")
-        )
-        written.update(_run_all(writers, parallel))
-    finally:
-        for df in cached:
-            df.unpersist()
+    }
+    dim = geo.CountryDimension.load(spark, folder)
+    raw_reads = tables.load(spark, folder, tables.READ_RUNS).select("country", "first_public")
+
+    def maps_of(rows, subsets: dict, datasets: dict):
+        """One per-spelling aggregate of ``rows`` feeds the world and EU maps of every subset."""
+
+        def write():
+            per_subset, _ = geo.country_maps(rows, dim, subsets)
+            counts = {}
+            for subset, prefix in datasets.items():
+                for suffix, continents in (("world", None), ("eu", ("EU",))):
+                    map_df = geo.map_rows(per_subset[subset], dim, continents)
+                    dataset = f"{prefix}_{suffix}"
+                    counts[dataset] = files.write_delimited(map_df, posixpath.join(out_dir, dataset), header=True)
+            return counts
+
+        return write
+
+    # Phase two: the snapshot tables and every map (the maps need no snapshot).
+    phase_two = _snapshot_table_writers(spark, folder, out_dir, merged)
+    phase_two["read_maps"] = maps_of(
+        raw_reads,
+        {"all": None, "new": geo.in_text_window("first_public", period_from, period_to)},
+        {"all": "map_all", "new": "map_new"},
+    )
+    phase_two["analysed_maps"] = maps_of(merged, {"analysed": None}, {"analysed": "map_analysed"})
+    written.update(_run_all(phase_two, parallel))
+
+    # Phase three: figures derived from the written snapshot.
+    reads, analyses = reopen_snapshot(spark, out_dir)
+    writers = _count_file_writers(reads, out_dir)
+    monthly = read_counts.month_counts(reads)
+    writers["cumulative_series"] = lambda: files.write_delimited(
+        read_counts.cumulative_series(monthly).orderBy("month"),
+        posixpath.join(out_dir, "cumulative_series"),
+        header=True,
+    )
+    summary = summary_row(reads, analyses, period_from, period_to)
+    writers["report_text"] = lambda: files.write_lines_in_order(
+        report_lines(summary, period_from), posixpath.join(out_dir, "report_text")
+    )
+    written.update(_run_all(writers, parallel))
     log.info("report written to %s", out_dir)
     return _manifest(spark, written)
 
 
+def snapshot_period_growth(
+    spark: SparkSession,
+    folder: str,
+    snapshot: str | None = None,
+    period_from: str = PERIOD_FROM,
+    period_to: str = PERIOD_TO,
+) -> DataFrame:
+    """Period growth from a saved read snapshot; later publication years are not read.
+
+    Without a snapshot folder, the cleaned reads are saved first.
+    """
+    if snapshot is None:
+        snapshot = fresh_folder(spark, "read_snapshot")
+        reads = read_counts.read_runs_clean(spark, folder)
+        year = F.substring(F.coalesce("first_public", F.lit("")), 1, 4)
+        reads.withColumn(SNAPSHOT_PARTITION, year).write.partitionBy(SNAPSHOT_PARTITION).parquet(
+            posixpath.join(snapshot, "snapshot_reads")
+        )
+    return read_counts.growth(snapshot_reads_published(spark, snapshot, hi=period_to), period_from, period_to)
+
+
 def analyses_merge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merge history and the de-duplicated fresh extract; write it as CSV with a header; return it."""
     out_dir = out_dir or fresh_folder(spark, "analyses_merge")
-    merged = cleaning.merged_analyses(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = files.stored(cleaning.merged_analyses(spark, folder), "merged_analyses")
     rows = files.write_delimited(merged, posixpath.join(out_dir, "merged_analyses"), sep=",", header=True)
     log.info("merged analyses: %d data rows written to %s", rows, out_dir)
     return merged
@@ -221,7 +235,7 @@ def analyses_merge(spark: SparkSession, folder: str, out_dir: str | None = None)
 def metadata_page_harvest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the latest valid fetch of every page offset; write the rows as TSV with a header."""
     out_dir = out_dir or fresh_folder(spark, "metadata_page_harvest")
-    rows = json_pages.metadata_page_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = files.stored(json_pages.metadata_page_rows(spark, folder), "page_rows")
     files.write_delimited(rows, posixpath.join(out_dir, "metadata_rows"), sep="\t", header=True)
     return rows
 
@@ -233,9 +247,7 @@ def cumulative_read_series(spark: SparkSession, folder: str, out_dir: str | None
     returned rows also carry the running total.
     """
     out_dir = out_dir or fresh_folder(spark, "cumulative_read_series")
-    series = read_counts.cumulative_read_series(spark, folder).orderBy("month").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    series = files.stored(read_counts.cumulative_read_series(spark, folder), "series").orderBy("month")
     files.write_delimited(series.select("month", "count"), posixpath.join(out_dir, "cumulative_series"), header=True)
     return series
 

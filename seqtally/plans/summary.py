@@ -91,63 +91,49 @@ def _text(c) -> F.Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("n/a"))
 
 
+# Section -> (label, column or columns); the text lists each figure after its label.
+REPORT_FIGURES = {
+    "Summary": (
+        ("Reads at the start of the period", "old_count"),
+        ("Reads at its end", "all_count"),
+        ("Growth in percent", "pct_increase"),
+        ("Nanopore runs analysed", "analysed_count"),
+        ("Nanopore runs submitted", "read_count"),
+    ),
+    "Data mobilisation": (
+        ("Latest publication day", "data_freeze"),
+        ("Reporting countries", "country_count"),
+        ("Runs, all platforms", "total"),
+        ("Runs, Illumina", "illumina"),
+        ("Runs, Oxford Nanopore", "oxford_nanopore"),
+        ("Runs, other platforms", "other"),
+    ),
+    "Figure 1": (
+        ("Received in Europe (ERX), percent", "ena_pct"),
+        ("Received in America or Japan (SRX, DRX), percent", "other_pct"),
+    ),
+    "Figure 2": (("New runs on the map", None),),
+    "Figure 3": (
+        ("Analysed runs on the map", "analyses_count"),
+        ("First publication day", "min_date"),
+        ("Last publication day", "max_date"),
+    ),
+}
+
+
 def report_lines(summary: DataFrame, period_from: str) -> DataFrame:
     """The five report sections as ordered (line_no, section, line) rows; counts have no separators."""
-    since = F.lit(period_from)
-    sections = [
-        (
-            "Summary",
-            [
-                F.format_string("* reads published before %s: %s; all reads: %s; increase: %s%%", since, _text("old_count"), _text("all_count"), _text("pct_increase")),
-                F.format_string(
-                    "* Raw read mobilisation now totals %s read sets from %s countries, a %s%% increase since the previous report.",
-                    _text("all_count"), _text("country_count"), _text("pct_increase"),
-                ),
-                F.format_string(
-                    "* Variant calling for Oxford Nanopore data has processed %s of the %s Oxford Nanopore read sets so far.",
-                    _text("analysed_count"), _text("read_count"),
-                ),
-            ],
-        ),
-        (
-            "Data mobilisation",
-            [
-                F.format_string("* data freeze: %s", _text("data_freeze")),
-                F.lit("* Raw data sets"),
-                F.format_string("\t- TOTAL: %s", _text("total")),
-                F.format_string("\t- ILLUMINA: %s", _text("illumina")),
-                F.format_string("\t- OXFORD_NANOPORE: %s", _text("oxford_nanopore")),
-                F.format_string("\t- OTHER: %s", _text("other")),
-                F.format_string("* Countries: %s", _text("country_count")),
-            ],
-        ),
-        (
-            "Figure 1",
-            [
-                F.format_string(
-                    "* %s%% of global data were submitted through the European archive; the remaining %s%% arrived through the American and Japanese archives.",
-                    _text("ena_pct"), _text("other_pct"),
-                )
-            ],
-        ),
-        ("Figure 2", [F.format_string("* since %s", since)]),
-        (
-            "Figure 3",
-            [
-                F.format_string(
-                    "* Geographical sources of analysed raw data: %s data sets first published from %s to %s.",
-                    _text("analyses_count"), _text("min_date"), _text("max_date"),
-                )
-            ],
-        ),
+    lines = []
+    for section, figures in REPORT_FIGURES.items():
+        lines.append((section, F.lit(f"[{section}]")))
+        for label, column in figures:
+            value = _text(column) if column else F.lit(f"published after {period_from}")
+            lines.append((section, F.concat(F.lit(f"{label}: "), value)))
+    rows = [
+        F.struct(F.lit(n).alias("line_no"), F.lit(section).alias("section"), line.alias("line"))
+        for n, (section, line) in enumerate(lines, 1)
     ]
-    structs = []
-    n = 0
-    for section, lines in sections:
-        for line in [F.lit(f"- {section} -")] + lines:
-            n += 1
-            structs.append(F.struct(F.lit(n).alias("line_no"), F.lit(section).alias("section"), line.alias("line")))
-    return summary.select(F.inline(F.array(*structs)))
+    return summary.select(F.inline(F.array(*rows)))
 
 
 def report_text(

@@ -15,7 +15,7 @@ from seqtally.functions import as_text
 from seqtally.operators.cleaning import history_as_analyses
 from seqtally.operators.geo import MISSING_WORDS
 from seqtally.sources.export_lines import CSV_OPTIONS, TSV_OPTIONS, text_schema
-from seqtally.sources.json_pages import PAGE_FIELDS
+from seqtally.sources.json_pages import flatten_pages, valid_fetches
 
 # The analysis layout used before snapshots existed (no snapshot_date).
 LEGACY_ANALYSIS_COLUMNS = tables.ANALYSIS_COLUMNS[:-1]
@@ -60,8 +60,10 @@ def read_json_page_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed feed page files, each one JSON array, flattened to six text fields in parallel.
 
     Every key is read as text, so numbers and booleans keep their JSON text;
-    missing and null values become ''; an empty array contributes no rows.
+    missing and null values become ''. Empty arrays, error objects and cut-off files
+    contribute no rows.
     """
-    schema = text_schema([key for key, _ in PAGE_FIELDS])
-    df = spark.read.schema(schema).option("multiLine", "true").json(path)
-    return df.select([as_text(key).alias(name) for key, name in PAGE_FIELDS])
+    pages = spark.read.text(path, wholetext=True).select(
+        F.lit(0).alias("skip"), F.lit(200).alias("http_status"), F.col("value").alias("body")
+    )
+    return flatten_pages(valid_fetches(pages))

@@ -6,6 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from seqtally.session import fresh_folder
+
 log = logging.getLogger("seqtally.files")
 
 # Writer options that keep text byte for byte: no trimming, '' stays '', quotes doubled.
@@ -45,6 +47,13 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by=(
     return int(obs.get["rows"])
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new shared folder and read back: computed once, never stale, nothing cached."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = True) -> int:
     """Write delimited text (one header line per part file when ``header``); return data rows."""
     return write_counted(

@@ -31,8 +31,8 @@ PAGE_SCHEMA = T.ArrayType(
 
 
 def valid_fetches(pages: DataFrame) -> DataFrame:
-    """Successful fetches whose body is a JSON array (error objects are not pages)."""
-    return pages.where((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\["))
+    """Successful fetches whose body is a whole JSON array; error objects and cut-off pages are not."""
+    return pages.where((F.col("http_status") == 200) & F.json_array_length("body").isNotNull())
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:

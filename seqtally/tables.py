@@ -50,6 +50,7 @@ HISTORY_COLUMNS = (
 SEQUENCE_COLUMNS = ("accession", "country", "collection_date", "first_public")
 
 READ_RUNS = "read_runs"
+READ_RUNS_LATER = "read_runs_later"
 ANALYSED_RUNS = "analysed_runs"
 ANALYSED_HISTORY = "analysed_history"
 SEQUENCE_RECORDS = "sequence_records"
@@ -67,6 +68,7 @@ def _text(columns) -> str:
 # and a file with other physical types fails loudly instead of changing a result.
 SCHEMAS = {
     READ_RUNS: _text(READ_COLUMNS),
+    READ_RUNS_LATER: _text(READ_COLUMNS),
     ANALYSED_RUNS: _text(ANALYSIS_COLUMNS),
     ANALYSED_HISTORY: _text(HISTORY_COLUMNS),
     SEQUENCE_RECORDS: _text(SEQUENCE_COLUMNS),

@@ -121,7 +121,7 @@ def test_forecast_matches_least_squares(spark, sf001):
     last = actual.iloc[-1]
     complete = pd.Timestamp(last.last_day) == pd.Timestamp(last.last_day) + pd.offsets.MonthEnd(0)
     t_end = int(last.t) if complete else int(last.t) - 1
-    fit = actual[(actual.t <= t_end) & (actual.t > t_end - forecast.FIT_MONTHS)]
+    fit = actual[actual.t <= t_end]
     slope, intercept = np.polyfit(fit.t.astype(float), fit["count"].astype(float), 1)
     out = forecast.monthly_read_forecast(spark, sf001).where("kind = 'forecast'").orderBy("month").toPandas()
     assert len(out) == forecast.HORIZON

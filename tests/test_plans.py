@@ -91,11 +91,18 @@ def test_extract_reuse_returns_built_rows(spark, sf0001, tmp_path):
 def test_report_text_carries_the_summary_figures(spark, sf0001):
     row = summary.report_summary(spark, sf0001).first().asDict()
     text = "\n".join(r["line"] for r in summary.report_text(spark, sf0001).orderBy("line_no").collect())
-    assert f"data freeze: {row['data_freeze']}" in text
-    assert f"- TOTAL: {row['total']}" in text and f"- OTHER: {row['other']}" in text
-    assert f"totals {row['all_count']} read sets from {row['country_count']} countries, a {row['pct_increase']}% increase" in text
-    assert f"{row['ena_pct']}% of global data" in text and f"remaining {row['other_pct']}%" in text
-    assert f"{row['analyses_count']} data sets first published from {row['min_date']} to {row['max_date']}" in text
+    figures = [figure for section in summary.REPORT_FIGURES.values() for figure in section if figure[1]]
+    assert {column for _, column in figures} == set(row)
+    for label, column in figures:
+        assert f"{label}: {row[column]}\n" in text + "\n"
+
+
+def test_snapshot_growth_survives_later_changes(spark, sf0001, tmp_path):
+    want = tuple(read_counts.period_growth(spark, sf0001).first())
+    assert tuple(build.snapshot_period_growth(spark, sf0001).first()) == want
+    saved = str(tmp_path / "saved")
+    build.snapshot_build(spark, sf0001, saved)
+    assert tuple(build.snapshot_period_growth(spark, "no such folder", saved).first()) == want
 
 
 def test_saved_reads_prune_months_outside_a_period(spark, sf0001, tmp_path):
