@@ -1,7 +1,7 @@
 """Column functions (built-in Spark expressions only, so they stay in codegen)."""
 
 from seqtally.functions.dates import ISO_DAY, date_class, day_month, iso_day
-from seqtally.functions.numbers import hover_text, log_count, percent, round1, thousands
+from seqtally.functions.numbers import count_rows, hover_text, log_count, percent, round1, thousands
 from seqtally.functions.text import (
     HEADER_COUNTRY,
     OTHER_PLATFORM,
@@ -25,6 +25,7 @@ __all__ = [
     "accession_prefix",
     "as_text",
     "bucket_platform",
+    "count_rows",
     "date_class",
     "hover_text",
     "day_month",

@@ -42,3 +42,14 @@ def log_count(n) -> Column:
 def hover_text(name, n) -> Column:
     """Map label: 'Country : <ISO name><br>Count: <count with comma thousands>'."""
     return F.concat(F.lit("Country : "), _col(name), F.lit("<br>Count: "), thousands(n))
+
+
+def count_rows(rows_in: str | None = None, where: Column | None = None) -> Column:
+    """Number of rows, or of those that meet ``where``.
+
+    ``rows_in`` names the column of a pre-counted table that says how many rows each of its rows stands for.
+    """
+    if rows_in is None:
+        return F.count(F.lit(1)) if where is None else F.count_if(where)
+    counted = F.col(rows_in) if where is None else F.when(where, F.col(rows_in))
+    return F.coalesce(F.sum(counted), F.lit(0))

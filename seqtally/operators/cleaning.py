@@ -29,9 +29,13 @@ def drop_header_rows(df: DataFrame, column: str = "country") -> DataFrame:
     return df.where(~is_header_country(column))
 
 
-def clean_read_rows(raw: DataFrame) -> DataFrame:
-    """Cleaned read runs: NULL as '', header rows dropped, region stripped, platform bucket added."""
-    filled = fill_text(raw, tables.READ_COLUMNS)
+def clean_read_rows(raw: DataFrame, keep=()) -> DataFrame:
+    """Cleaned read runs: NULL as '', header rows dropped, region stripped, platform bucket added.
+
+    With ``keep``, ``raw`` may have only some of the read columns; the columns in ``keep`` stay as they are.
+    """
+    columns = [c for c in tables.READ_COLUMNS if not keep or c in raw.columns]
+    filled = raw.select(*[as_text(c).alias(c) for c in columns], *keep)
     return (
         filled.where(F.col("country") != "country")
         .withColumn("country", strip_region("country"))

@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
-from seqtally.functions import hover_text, log_count, month_key, strip_region, thousands
+from seqtally.functions import count_rows, hover_text, log_count, month_key, strip_region, thousands
 from seqtally.operators.cleaning import merge_analysis_rows
 from seqtally.operators.read_counts import PERIOD_FROM, PERIOD_TO
 from seqtally.operators.sqltext import MERGED_ANALYSES_CTE, thousands_sql
@@ -139,10 +139,15 @@ class UnresolvedCountries(ValueError):
     """Raised when spellings resolve to no code and the caller asked for an error."""
 
 
-def mappable(rows: DataFrame, column: str = "country") -> DataFrame:
-    """Rows whose raw country is present and not a sentinel or missing-value word."""
+def is_mappable(column: str = "country"):
+    """True where the raw country is present and not a sentinel or missing-value word."""
     c = F.col(column)
-    return rows.where(c.isNotNull() & ~c.isin(*MAP_SENTINELS, *MISSING_WORDS))
+    return c.isNotNull() & ~c.isin(*MAP_SENTINELS, *MISSING_WORDS)
+
+
+def mappable(rows: DataFrame, column: str = "country") -> DataFrame:
+    """Rows whose raw country a map can use."""
+    return rows.where(is_mappable(column))
 
 
 def spelling_counts(rows: DataFrame, *extra) -> DataFrame:
@@ -150,12 +155,13 @@ def spelling_counts(rows: DataFrame, *extra) -> DataFrame:
     return mappable(rows).groupBy(strip_region("country").alias("country"), *extra).count()
 
 
-def map_rows(resolved: DataFrame, dim: CountryDimension, continents=None) -> DataFrame:
-    """Map dataset rows from resolved spelling counts."""
+def map_rows(resolved: DataFrame, dim: CountryDimension, continents=None, keys=()) -> DataFrame:
+    """Map dataset rows from resolved spelling counts; ``keys`` are further columns to keep, such as a file name."""
     described = dim.describe(resolved.where(F.col("country_code").isNotNull()))
     if continents:
         described = described.where(F.col("continent").isin(*continents))
     return described.select(
+        *keys,
         "country",
         "country_code",
         "count",
@@ -170,6 +176,7 @@ def country_maps(
     subsets: dict,
     report: bool = True,
     on_unresolved: str = "report",
+    rows_in: str | None = None,
 ) -> tuple[dict, DataFrame]:
     """Resolved spelling counts of several row subsets from one scan of ``rows``.
 
@@ -182,14 +189,11 @@ def country_maps(
     them out, ``error`` raises naming them, ``ignore`` leaves them out
     silently (``report=False`` is the same as ``ignore``). The per-spelling
     aggregate is stored (one row per spelling), so that the check and every
-    subset share the one scan.
+    subset share the one scan. ``rows_in`` names the row count column of pre-counted ``rows``.
     """
     if on_unresolved not in ("report", "error", "ignore"):
         raise ValueError(f"on_unresolved must be report, error or ignore, not {on_unresolved!r}")
-    aggregates = [
-        (F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(f"n_{name}")
-        for name, cond in subsets.items()
-    ]
+    aggregates = [count_rows(rows_in, cond).alias(f"n_{name}") for name, cond in subsets.items()]
     counts = mappable(rows).groupBy(strip_region("country").alias("country")).agg(*aggregates)
     resolved = files.stored(dim.resolve(counts), "spellings")
     first = f"n_{next(iter(subsets))}"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from seqtally.functions import (
     accession_prefix,
+    count_rows,
     day_month,
     is_reported_country,
     iso_day,
@@ -53,12 +54,27 @@ def _running_total(df: DataFrame, order_col: str, partition_cols=(), value="coun
 # -- country and month counts --------------------------------------------------
 
 
-def country_counts(cleaned: DataFrame) -> DataFrame:
-    return _reported(cleaned).groupBy("country").count()
+# Everything the report's counts, maps and headline figures depend on.
+TALLY_KEYS = ("country", "first_public", "instrument_platform")
 
 
-def month_counts(cleaned: DataFrame) -> DataFrame:
-    return cleaned.groupBy(month_key("first_public").alias("month")).count()
+def tally(raw: DataFrame) -> DataFrame:
+    """Read runs counted in ``rows`` per distinct combination of the values the report uses.
+
+    The report's figures follow from this table, far smaller than the reads,
+    so they need one scan of them. Of an experiment only the archive prefix stays.
+    """
+    return raw.groupBy(*TALLY_KEYS, accession_prefix("experiment_accession").alias("experiment_accession")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def country_counts(cleaned: DataFrame, rows_in: str | None = None) -> DataFrame:
+    return _reported(cleaned).groupBy("country").agg(count_rows(rows_in).alias("count"))
+
+
+def month_counts(cleaned: DataFrame, rows_in: str | None = None) -> DataFrame:
+    return cleaned.groupBy(month_key("first_public").alias("month")).agg(count_rows(rows_in).alias("count"))
 
 
 def cumulative_series(monthly: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from seqtally.functions import (
     percent,
     strip_region,
 )
-from seqtally.operators.cleaning import fill_text, merged_analyses, read_runs_clean
+from seqtally.operators.cleaning import drop_header_rows, fill_text, merged_analyses, read_runs_clean
 from seqtally.operators.sqltext import (
     CLEANED_READS_CTE,
     FRESH_ANALYSES_CTE,
@@ -95,17 +95,22 @@ def analysis_coverage_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analysed_runs_without_reads(spark: SparkSession, folder: str) -> DataFrame:
-    """Analysed run accessions that match no read run, with their analysed row counts."""
+    """Analysed run accessions that match no read run, with their analysed row counts.
+
+    One aggregate over both sides instead of an anti-join: copies of a run
+    are combined before the shuffle on either side.
+    """
+    analysed = merged_analyses(spark, folder).select("run_id", F.lit(1).alias("analysis_rows"), F.lit(False).alias("read"))
+    reads = tables.load(spark, folder, tables.READ_RUNS).select(
+        F.col("run_accession").alias("run_id"), F.lit(0).alias("analysis_rows"), F.lit(True).alias("read")
+    )
     per_run = (
-        merged_analyses(spark, folder)
+        analysed.unionByName(reads)
         .where(F.col("run_id") != "")
         .groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("analysis_rows"))
+        .agg(F.sum("analysis_rows").alias("analysis_rows"), F.max("read").alias("read"))
     )
-    read_ids = tables.load(spark, folder, tables.READ_RUNS).select(
-        F.col("run_accession").alias("run_id")
-    )
-    return per_run.join(read_ids, "run_id", "left_anti")
+    return per_run.where(~F.col("read")).drop("read")
 
 
 def platform_coverage(spark: SparkSession, folder: str, platform: str = ONT) -> DataFrame:
@@ -225,23 +230,32 @@ def sequence_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Data rows of every input of the report (stray header rows are not data)."""
+    """Data rows of every input of the report (stray header rows are not data).
 
-    def data_rows(name: str, df: DataFrame) -> DataFrame:
-        return df.where(~is_header_country("country")).agg(
-            F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count")
-        )
+    The fresh extract is counted per distinct row, which gives its own rows and
+    those it adds to the merged analyses in one scan.
+    """
 
-    parts = [
-        data_rows(tables.READ_RUNS, tables.load(spark, folder, tables.READ_RUNS)),
-        data_rows(tables.ANALYSED_RUNS, tables.load(spark, folder, tables.ANALYSED_RUNS)),
-        data_rows(tables.ANALYSED_HISTORY, tables.load(spark, folder, tables.ANALYSED_HISTORY)),
-        data_rows("merged_analyses", merged_analyses(spark, folder)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def data(name: str) -> DataFrame:
+        return drop_header_rows(tables.load(spark, folder, name))
+
+    one = F.lit(1).cast("bigint")
+    distinct = fill_text(data(tables.ANALYSED_RUNS), tables.ANALYSIS_COLUMNS).groupBy(*tables.ANALYSIS_COLUMNS).count()
+    rows = (
+        data(tables.READ_RUNS).select(one.alias(tables.READ_RUNS))
+        .unionByName(
+            data(tables.ANALYSED_HISTORY).select(one.alias(tables.ANALYSED_HISTORY), one.alias("merged_analyses")),
+            allowMissingColumns=True,
+        )
+        .unionByName(
+            distinct.select(F.col("count").alias(tables.ANALYSED_RUNS), one.alias("merged_analyses")),
+            allowMissingColumns=True,
+        )
+    )
+    totals = rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in rows.columns])
+    return totals.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("dataset"), F.col(c).alias("row_count")) for c in rows.columns]))
+    )
 
 
 DATED_TABLES = (

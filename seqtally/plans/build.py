@@ -2,12 +2,9 @@
 
 Row counts in a manifest are observed while each dataset is written (an
 ``Observation`` on the write), never by a second pass. Each raw input is
-parsed once: the cleaned read snapshot is written first and the read-run
-figures are derived from that written table (which also cuts lineage); the
-merged analyses are stored once for their three outputs. The
-maps read only the two columns they need from the raw reads, because their
-sentinel rules apply to the country before its region is stripped, and one
-per-spelling aggregate of each input feeds all of that input's maps.
+read once for its snapshot and once, by a few columns, for a small table of
+counts, from which all read figures and maps follow; the merged analyses are
+stored once for their outputs.
 Independent outputs are written as concurrent Spark jobs of one session.
 """
 
@@ -112,16 +109,17 @@ def _snapshot_table_writers(spark: SparkSession, folder: str, out_dir: str, merg
     }
 
 
-def _count_file_writers(reads: DataFrame, out_dir: str) -> dict:
+def _count_file_writers(tally: DataFrame, out_dir: str) -> dict:
     """Country counts (no header, key order) and month counts (header month, count)."""
+    reads = cleaning.clean_read_rows(tally, keep=("rows",))
     return {
         "counts_per_country": lambda: files.write_delimited(
-            read_counts.country_counts(reads).orderBy("country"),
+            read_counts.country_counts(reads, rows_in="rows").orderBy("country"),
             posixpath.join(out_dir, "counts_per_country"),
             header=False,
         ),
         "counts_per_month": lambda: files.write_delimited(
-            read_counts.month_counts(reads).orderBy("month"),
+            read_counts.month_counts(reads, rows_in="rows").orderBy("month"),
             posixpath.join(out_dir, "counts_per_month"),
             header=True,
         ),
@@ -134,9 +132,10 @@ def snapshot_build(
     """Clean both inputs, write the country and month count files, save both cleaned tables."""
     out_dir = out_dir or fresh_folder(spark, "snapshot_build")
     merged = cleaning.merged_analyses(spark, folder)
-    written = _run_all(_snapshot_table_writers(spark, folder, out_dir, merged), parallel)
-    reads, _ = reopen_snapshot(spark, out_dir)
-    written.update(_run_all(_count_file_writers(reads, out_dir), parallel))
+    tally = files.stored(read_counts.tally(tables.load(spark, folder, tables.READ_RUNS)), "read_tally")
+    writers = _snapshot_table_writers(spark, folder, out_dir, merged)
+    written = _run_all(writers | _count_file_writers(tally, out_dir), parallel)
+    reopen_snapshot(spark, out_dir)
     return _manifest(spark, written)
 
 
@@ -157,13 +156,13 @@ def report_build(
         )
     }
     dim = geo.CountryDimension.load(spark, folder)
-    raw_reads = tables.load(spark, folder, tables.READ_RUNS).select("country", "first_public")
+    tally = files.stored(read_counts.tally(tables.load(spark, folder, tables.READ_RUNS)), "read_tally")
 
-    def maps_of(rows, subsets: dict, datasets: dict):
+    def maps_of(rows, subsets: dict, datasets: dict, rows_in=None):
         """One per-spelling aggregate of ``rows`` feeds the world and EU maps of every subset."""
 
         def write():
-            per_subset, _ = geo.country_maps(rows, dim, subsets)
+            per_subset, _ = geo.country_maps(rows, dim, subsets, rows_in=rows_in)
             counts = {}
             for subset, prefix in datasets.items():
                 for suffix, continents in (("world", None), ("eu", ("EU",))):
@@ -174,30 +173,27 @@ def report_build(
 
         return write
 
-    # Phase two: the snapshot tables and every map (the maps need no snapshot).
-    phase_two = _snapshot_table_writers(spark, folder, out_dir, merged)
-    phase_two["read_maps"] = maps_of(
-        raw_reads,
+    writers = _snapshot_table_writers(spark, folder, out_dir, merged) | _count_file_writers(tally, out_dir)
+    writers["read_maps"] = maps_of(
+        tally,
         {"all": None, "new": geo.in_text_window("first_public", period_from, period_to)},
         {"all": "map_all", "new": "map_new"},
+        rows_in="rows",
     )
-    phase_two["analysed_maps"] = maps_of(merged, {"analysed": None}, {"analysed": "map_analysed"})
-    written.update(_run_all(phase_two, parallel))
-
-    # Phase three: figures derived from the written snapshot.
-    reads, analyses = reopen_snapshot(spark, out_dir)
-    writers = _count_file_writers(reads, out_dir)
-    monthly = read_counts.month_counts(reads)
+    writers["analysed_maps"] = maps_of(merged, {"analysed": None}, {"analysed": "map_analysed"})
+    reads = cleaning.clean_read_rows(tally, keep=("rows",))
+    monthly = read_counts.month_counts(reads, rows_in="rows")
     writers["cumulative_series"] = lambda: files.write_delimited(
         read_counts.cumulative_series(monthly).orderBy("month"),
         posixpath.join(out_dir, "cumulative_series"),
         header=True,
     )
-    summary = summary_row(reads, analyses, period_from, period_to)
+    summary = summary_row(reads, merged, period_from, period_to, rows_in="rows")
     writers["report_text"] = lambda: files.write_lines_in_order(
         report_lines(summary, period_from), posixpath.join(out_dir, "report_text")
     )
     written.update(_run_all(writers, parallel))
+    reopen_snapshot(spark, out_dir)
     log.info("report written to %s", out_dir)
     return _manifest(spark, written)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seqtally.functions import accession_prefix, is_reported_country, iso_day, percent
+from seqtally.functions import accession_prefix, count_rows, is_reported_country, iso_day, percent
 from seqtally.operators.cleaning import merged_analyses, read_runs_clean
 from seqtally.operators.read_counts import EUROPEAN_ARCHIVE, OTHER_ARCHIVES, PERIOD_FROM, PERIOD_TO
 from seqtally.operators.runs import ONT
@@ -35,7 +35,10 @@ SUMMARY_COLUMNS = (
 )
 
 
-def summary_row(cleaned_reads: DataFrame, analyses: DataFrame, period_from: str, period_to: str) -> DataFrame:
+def summary_row(
+    cleaned_reads: DataFrame, analyses: DataFrame, period_from: str, period_to: str, rows_in: str | None = None
+) -> DataFrame:
+    """Every headline figure in one row; ``rows_in`` names the row count column of pre-counted reads."""
     reads = cleaned_reads.select(
         F.lit(True).alias("is_read"),
         F.col("country"),
@@ -43,6 +46,7 @@ def summary_row(cleaned_reads: DataFrame, analyses: DataFrame, period_from: str,
         F.col("instrument_platform").alias("platform"),
         F.col("report_platform"),
         accession_prefix("experiment_accession").alias("prefix"),
+        (F.col(rows_in) if rows_in else F.lit(1)).cast("bigint").alias("n"),
     )
     analysed = analyses.select(
         F.lit(False).alias("is_read"),
@@ -51,24 +55,29 @@ def summary_row(cleaned_reads: DataFrame, analyses: DataFrame, period_from: str,
         F.col("platform"),
         F.lit(None).cast("string").alias("report_platform"),
         F.lit(None).cast("string").alias("prefix"),
+        F.lit(1).cast("bigint").alias("n"),
     )
     rows = reads.unionByName(analysed)
     r, a = F.col("is_read"), ~F.col("is_read")
     lo, hi = F.lit(period_from).cast("date"), F.lit(period_to).cast("date")
+
+    def rows_where(condition):
+        return count_rows("n", condition)
+
     agg = rows.agg(
-        F.count_if(r & (F.col("day") < lo)).alias("old_count"),
-        F.count_if(r & (F.col("day") < hi)).alias("all_count"),
+        rows_where(r & (F.col("day") < lo)).alias("old_count"),
+        rows_where(r & (F.col("day") < hi)).alias("all_count"),
         F.count_distinct(F.when(r & is_reported_country("country"), F.col("country"))).alias("country_count"),
-        F.count_if(a & (F.col("platform") == ONT)).alias("analysed_count"),
-        F.count_if(r & (F.col("platform") == ONT)).alias("read_count"),
+        rows_where(a & (F.col("platform") == ONT)).alias("analysed_count"),
+        rows_where(r & (F.col("platform") == ONT)).alias("read_count"),
         F.max(F.when(r, F.col("day"))).alias("data_freeze"),
-        F.count_if(r).alias("total"),
-        F.count_if(F.col("report_platform") == "ILLUMINA").alias("illumina"),
-        F.count_if(F.col("report_platform") == "OXFORD_NANOPORE").alias("oxford_nanopore"),
-        F.count_if(F.col("report_platform") == "OTHER").alias("other"),
-        F.count_if(F.col("prefix").isin(*EUROPEAN_ARCHIVE)).alias("erx"),
-        F.count_if(F.col("prefix").isin(*OTHER_ARCHIVES)).alias("drx_srx"),
-        F.count_if(a).alias("analyses_count"),
+        rows_where(r).alias("total"),
+        rows_where(F.col("report_platform") == "ILLUMINA").alias("illumina"),
+        rows_where(F.col("report_platform") == "OXFORD_NANOPORE").alias("oxford_nanopore"),
+        rows_where(F.col("report_platform") == "OTHER").alias("other"),
+        rows_where(F.col("prefix").isin(*EUROPEAN_ARCHIVE)).alias("erx"),
+        rows_where(F.col("prefix").isin(*OTHER_ARCHIVES)).alias("drx_srx"),
+        rows_where(a).alias("analyses_count"),
         F.min(F.when(a, F.col("day"))).alias("min_date"),
         F.max(F.when(a, F.col("day"))).alias("max_date"),
     )

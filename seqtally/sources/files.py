@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
@@ -55,20 +56,38 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = True) -> int:
-    """Write delimited text (one header line per part file when ``header``); return data rows."""
-    return write_counted(
-        df, path, "csv", sep=sep, header=str(header).lower(), **DELIMITED_WRITE_OPTIONS
-    )
+    """Write delimited text; return data rows.
+
+    With ``header``, the first part file holds the one header line of the
+    dataset, so the part files joined in name order are one proper file.
+    """
+    obs = Observation()
+    lines = df.observe(obs, F.count(F.lit(1)).alias("rows")).select([F.col(c).cast("string") for c in df.columns])
+    if header:
+        names = df.sparkSession.range(0, 1, 1, 1).select([F.lit(c).alias(c) for c in df.columns])
+        lines = names.union(lines)
+    lines.write.mode("overwrite").options(sep=sep, header="false", **DELIMITED_WRITE_OPTIONS).csv(path)
+    return int(obs.get["rows"])
 
 
 def read_delimited(spark: SparkSession, path: str, schema, sep: str = "\t", header: bool = True) -> DataFrame:
-    """Read back what ``write_delimited`` wrote, with an explicit schema; missing values as ''."""
-    df = (
-        spark.read.schema(schema)
-        .options(sep=sep, header=str(header).lower(), quote='"', escape='"')
+    """Read back what ``write_delimited`` wrote, with an explicit schema; missing values as ''.
+
+    Values may hold newlines, so each part file is read by one task. The
+    header is the row whose every value is its column's name.
+    """
+    types = dict(spark.createDataFrame([], schema).dtypes)
+    texts = (
+        spark.read.schema(", ".join(f"`{c}` string" for c in types))
+        .options(sep=sep, header="false", quote='"', escape='"', multiLine="true")
         .csv(path)
     )
-    return df.select([F.coalesce(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+    if header:
+        is_header = functools.reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(c) for c in types])
+        texts = texts.where(~is_header)
+    return texts.select(
+        [F.coalesce(c, F.lit("")).alias(c) if t == "string" else F.col(c).cast(t).alias(c) for c, t in types.items()]
+    )
 
 
 def write_lines_in_order(lines: DataFrame, path: str, order_col: str = "line_no", text_col: str = "line") -> int:

@@ -141,8 +141,7 @@ def test_series_file_has_month_and_count_in_order(spark, sf0001, tmp_path):
     lines = []
     for part in sorted(p for p in os.listdir(folder) if p.startswith("part-")):
         with open(os.path.join(folder, part), encoding="utf-8") as fh:
-            body = fh.read().splitlines()
-        assert body[0] == "month\tcount"
-        lines += body[1:]
-    months = [line.split("\t")[0].strip('"') for line in lines]
+            lines += fh.read().splitlines()
+    assert lines[0] == "month\tcount"  # one header for all part files
+    months = [line.split("\t")[0].strip('"') for line in lines[1:]]
     assert months == sorted(months) == [r["month"] for r in rows]
