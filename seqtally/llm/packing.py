@@ -76,9 +76,12 @@ class _WordIds:
         encode = self.tokenizer.model.tokenize
         plain, marked = set(), []
         for word in words - self.known.keys():
+            if b"<|" in word:
+                self.known[word] = self._encode(word.decode()).tobytes()
+                continue
             letters = word.rstrip(_MARKS)
             ascii_only = letters.isalpha()
-            if ascii_only or letters.decode().isalpha():
+            if ascii_only or letters.decode().lower().isalpha():  # some letters become a letter and an accent
                 if not ascii_only:
                     plain.add(letters)
                 elif letters not in self.known:  # needs no normalising
@@ -104,7 +107,9 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 def _words(text: str | None) -> list[bytes]:
     raw = (text or "").encode("utf-8", "replace")
     # The vocabulary is lower case; only the special strings that begin with <| tell cases apart.
-    return raw.split() if b"<|" in raw else raw.translate(_LOWER).split()
+    if b"<|" in raw:
+        return [word if b"<|" in word else word.translate(_LOWER) for word in raw.split()]
+    return raw.translate(_LOWER).split()
 
 
 def token_ids(texts: list[str | None], tokenizer_path: str) -> list[bytes]:

@@ -32,7 +32,7 @@ def test_token_ids_are_the_tokenizers(spark):
 
     path = packing.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
-    extra = ["<|endoftext|> a<|ENDOFTEXT|>B <|startoftext|>", "Σας ΣΑΣ İstanbul, ſ.", "a,b ,c ,. x.., 's.", "Á ́a"]
+    extra = ["<|endoftext|> a<|ENDOFTEXT|>B <|startoftext|>", "Upper Case <|endoftext|> AND Ab<|", "İ$ Aİ'", "Σας ΣΑΣ İstanbul, ſ.", "a,b ,c ,. x.., 's.", "Á ́a"]
     sample = [*ODD, *extra, *(prose(300) for _ in range(20))]
     for text, ids in zip(sample, packing.token_ids(sample, path)):
         want = tokenizer.encode(text or "", add_special_tokens=False).ids
