@@ -38,12 +38,12 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 HEX_CLASS, HEX_BITS = r"^[0-9a-fA-F-]+$", 3.0
 SINGLE_CASE_CLASS, SINGLE_CASE_BITS = r"^([0-9a-z+/_=-]+|[0-9A-Z+/_=-]+)$", 3.7
 MIXED_BITS = 3.8
-# Candidates that are never secrets.
+# Candidates that are never secrets. Repeated groups are possessive: no stack or retries on long strings.
 ALLOWED = (
     r"^[A-Za-z+/_=-]+$",  # words and paths without digits
     r"^[0-9+/_=-]+$",  # numbers, dates, phone numbers
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
-    r"^(/?[A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}/?$",  # paths and slugs of numbered words
+    r"^/?([A-Za-z]++[0-9]{0,4}+[/_=-]++)++[A-Za-z]*[0-9]{0,4}$",  # paths and slugs of numbered words
 )
 
 
@@ -82,7 +82,6 @@ def _random_part(candidate: Column) -> Column:
     bits per character. Moving it by one character changes two counts, so
     the sum changes by two differences of g.
     """
-    chars = F.split(candidate, "")
     gain = [(n + 1) * math.log2(n + 1) - (n * math.log2(n) if n else 0.0) for n in range(WINDOW)]
     gains = F.array(*[F.lit(x) for x in gain])
     limit = (
@@ -92,35 +91,46 @@ def _random_part(candidate: Column) -> Column:
     )
     most = (math.log2(WINDOW) - limit) * WINDOW
 
-    def step(acc: Column, i: Column) -> Column:
-        between = F.slice(chars, F.greatest(i - (WINDOW - 1), F.lit(1)), F.least(i - 1, F.lit(WINDOW - 1)))
-        count = lambda c: F.size(between) - F.size(F.array_remove(between, c))
-        entering = F.get(gains, count(F.get(chars, i - 1)))
-        leaving = F.when(i > WINDOW, F.get(gains, count(F.get(chars, i - 1 - WINDOW)))).otherwise(0.0)
-        total = acc["total"] + entering - leaving
-        hot = (i >= WINDOW) & (total <= most + 1e-9)
+    def step(acc: Column, char: Column) -> Column:
+        window, i = acc["window"], acc["end"] + 1
+        full = F.size(window) == WINDOW
+        stay = F.when(full, F.slice(window, 2, WINDOW - 1)).otherwise(window)
+        count = lambda c: F.size(stay) - F.size(F.array_remove(stay, c))
+        leaving = F.when(full, F.get(gains, count(window[0]))).otherwise(0.0)
+        total = acc["total"] + F.get(gains, count(char)) - leaving
+        hot = (i >= WINDOW) & (total <= acc["most"] + 1e-9)
         return F.struct(
+            acc["most"].alias("most"),
+            F.concat(stay, F.array(char)).alias("window"),
+            i.alias("end"),
             total.alias("total"),
             F.when(hot & (acc["first"] == 0), i).otherwise(acc["first"]).alias("first"),
             F.when(hot, i).otherwise(acc["last"]).alias("last"),
         )
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("first"), F.lit(0).alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.size(chars)), start, step)
+    start = F.struct(  # with the limit, so that the class is not looked up again at every step
+        most.alias("most"),
+        F.array().cast("array<string>").alias("window"),
+        F.lit(0).alias("end"),
+        F.lit(0.0).alias("total"),
+        F.lit(0).alias("first"),
+        F.lit(0).alias("last"),
+    )
+    return F.aggregate(F.split(candidate, ""), start, step)
 
 
 def _random_spans(text: Column, known: Column) -> Column:
     candidates = _spans(text, ENTROPY, CANDIDATE, 0, WINDOW)
+    strings = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
 
-    def judged(span: Column) -> Column:
-        candidate = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+    def judged(span: Column, candidate: Column) -> Column:
         allowed = F.lit(False)
         for pattern in ALLOWED:
             allowed = allowed | candidate.rlike(pattern)
         covered = F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
         return F.struct(span.alias("span"), F.when(~allowed & ~covered, _random_part(candidate)).alias("part"))
 
-    hot = F.filter(F.transform(candidates, judged), lambda x: x["part"]["last"] > 0)
+    hot = F.filter(F.zip_with(candidates, strings, judged), lambda x: x["part"]["last"] > 0)
     return F.transform(
         hot,
         lambda x: F.struct(
