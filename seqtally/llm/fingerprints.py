@@ -16,21 +16,22 @@ from pyspark.sql.functions import pandas_udf
 
 from seqtally.llm.texts import SEGMENT, code_points, substring_hashes
 
-K = 20
-W = 80
+# Small enough that a text of 20 characters keeps several entries.
+K = 6
+W = 4
+
+_LOW = np.uint64(0xFFFFFFFF)
 
 
 def _window_minima(keys: np.ndarray, w: int) -> np.ndarray:
-    """The least key of every window of ``w``, from running minima to both sides of every w-th position."""
-    n = len(keys)
-    if n <= w:
-        return keys.min(keepdims=True)
-    padded = np.full(-(-n // w) * w, np.iinfo(np.uint64).max, np.uint64)
-    padded[:n] = keys
-    blocks = padded.reshape(-1, w)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[: n - w + 1], ahead[w - 1 : n])
+    """The least key of every window of ``w``, from the minima of ever wider windows."""
+    w = min(w, len(keys))
+    width = 1
+    while width < w:
+        step = min(width, w - width)
+        keys = np.minimum(keys[:-step], keys[step:])
+        width += step
+    return keys
 
 
 def winnow(text: str | None, k: int = K, w: int = W) -> tuple[np.ndarray, np.ndarray]:
@@ -48,15 +49,17 @@ def winnow(text: str | None, k: int = K, w: int = W) -> tuple[np.ndarray, np.nda
     found = []
     for first in range(0, max(1, grams - w + 1), SEGMENT):
         n = min(grams - first, SEGMENT + w - 1)
-        part = codes[first : first + n + k - 1]
-        starts = np.arange(n)
-        hashes = substring_hashes(part, starts, starts + k) >> np.uint64(32)
+        hashes = substring_hashes(codes[first : first + n + k - 1], slice(0, n), slice(k, n + k))
         # Of equal hashes the rightmost has the least key.
-        minima = _window_minima((hashes << np.uint64(32)) | (n - 1 - starts).astype(np.uint64), w)
-        kept = np.unique((n - 1 - (minima & np.uint64(0xFFFFFFFF)).astype(np.int64)))
-        found.append((hashes[kept].astype(np.int64), kept + first))
-    positions, at = np.unique(np.concatenate([p for _, p in found]), return_index=True)
-    return np.concatenate([h for h, _ in found])[at], positions
+        keys = (hashes & ~_LOW) | np.arange(n - 1, -1, -1, dtype=np.uint64)
+        minima = _window_minima(keys, w)
+        # Windows that keep the same position are neighbours.
+        minima = minima[np.append(True, minima[1:] != minima[:-1])]
+        positions = first + n - 1 - (minima & _LOW).astype(np.int64)
+        again = int(bool(found) and found[-1][1][-1] == positions[0])
+        found.append(((minima >> np.uint64(32)).astype(np.int64)[again:], positions[again:]))
+    hashes, positions = zip(*found)
+    return (hashes[0], positions[0]) if len(found) == 1 else (np.concatenate(hashes), np.concatenate(positions))
 
 
 def fingerprint(text: Column, k: int = K, w: int = W) -> Column:
@@ -78,4 +81,4 @@ def likeness(a: Column, b: Column) -> Column:
 
 def fingerprint_text(a: Column) -> Column:
     """The hashes of a fingerprint in order, as hexadecimal text."""
-    return F.array_join(F.transform(a["hashes"], lambda h: F.lower(F.hex(h))), " ")
+    return F.lower(F.array_join(F.transform(a["hashes"], F.hex), " "))

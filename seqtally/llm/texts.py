@@ -53,7 +53,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def substring_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def substring_hashes(codes: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """64-bit hash of each ``codes[start:end]``, equal for equal contents wherever they stand."""
     powers, inverses = _power_tables(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)

@@ -133,6 +133,17 @@ def test_shared_passage_gives_a_shared_entry(spark):
     assert near[0] > 0 and near[1:3] == [1.0, 1.0] and near[3] == 0
 
 
+def test_short_texts_stay_alike_when_their_last_quarter_changes(spark):
+    rows = []
+    for n in range(20, 301):
+        text, other = prose(n)[:n], prose(n)
+        rows.append((n, text, text[: n - n // 4] + other[: n // 4], other[:n]))
+    df = spark.createDataFrame(rows, "n int, a string, b string, c string")
+    own, edited, other = (fingerprints.fingerprint(df[c]) for c in "abc")
+    for r in df.select("n", fingerprints.likeness(own, edited).alias("near"), fingerprints.likeness(own, other).alias("far")).collect():
+        assert 0.2 < r.near < 0.9 and r.far < r.near, r  # 0.6 of all characters of both are shared
+
+
 def test_languages_of_held_out_texts(spark):
     syllables = {"aa": ["ba", "ke", "lo"], "bb": ["ñu", "ke", "ri", "sto"], "cc": ["üx", "lo", "mi"]}
 
