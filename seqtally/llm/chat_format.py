@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 
 Template = Callable[[list[dict[str, str]]], str]
 
-EARLIER_TURNS = 16  # that a turn is rendered with; longer conversations move on turn by turn
+LOCAL_TURNS = 16  # enough earlier turns for templates that render each turn by itself, like the default one
 TRAINED_ROLES = ("assistant",)
 
 TURNS = (
@@ -76,7 +76,7 @@ def _text_place(added: str, without: str, text: str) -> tuple[int, int] | None:
 class _Conversation:
     """Renders one conversation turn by turn, keeping only the turns that are rendered together."""
 
-    def __init__(self, template: Template, earlier: int):
+    def __init__(self, template: Template, earlier: int | None):
         self.template, self.turns = template, deque(maxlen=earlier)
         self.position = self.length = 0
 
@@ -86,7 +86,7 @@ class _Conversation:
         before = self.template(before_turns) if before_turns else ""
         after = self.template([*before_turns, {"role": role, "text": text}])
         blank = self.template([*before_turns, {"role": role, "text": ""}])
-        shared = len(os.path.commonprefix([before, after]))
+        shared = len(before) if after.startswith(before) else len(os.path.commonprefix([before, after]))
         rewrites = shared < len(before)
         added = after[shared:]
         place = None if rewrites else _text_place(added, blank[shared:], text)
@@ -98,7 +98,7 @@ class _Conversation:
         return row
 
 
-def format_chats(turns: DataFrame, template: Template = chat_markup, earlier: int = EARLIER_TURNS) -> DataFrame:
+def format_chats(turns: DataFrame, template: Template = chat_markup, earlier: int | None = None) -> DataFrame:
     """One row per turn, in order within each partition: what the turn adds to its chat, and where.
 
     ``turns`` has conv_id, turn, role and text; null roles and texts count as
@@ -107,8 +107,11 @@ def format_chats(turns: DataFrame, template: Template = chat_markup, earlier: in
     the concatenation of ``rendered``. ``trained`` marks texts that take part
     in the loss. ``rewrites`` marks turns that changed earlier output: then
     ``rendered`` begins at the first change and the text has no place.
-    Turns stream through, so a long conversation needs no more memory
-    than a short one.
+
+    Each turn is rendered with all turns before it, which takes time that grows
+    with the square of a chat's length. For a template whose output for a turn
+    depends on a few turns before it at most, ``earlier`` limits them (``LOCAL_TURNS``):
+    then a long conversation takes linear time and no more memory than a short one.
     """
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

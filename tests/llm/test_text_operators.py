@@ -198,6 +198,23 @@ def test_template_that_rewrites_history_is_detected(spark):
     assert not any(r.trained for r in rows)
 
 
+def test_templates_see_the_whole_chat(spark):
+    def numbers_turns(turns):
+        assert not turns or turns[0]["role"] == "user"
+        return "".join(f"{i} {t['role']}: {t['text']}\n" for i, t in enumerate(turns))
+
+    def marks_long_chats(turns):
+        return ("long\n" if len(turns) > 30 else "") + numbers_turns(turns)
+
+    chat = [t for t in CHATS if t[0] == 5][:40]
+    turns = spark.createDataFrame(chat, "conv_id bigint, turn int, role string, text string")
+    rows = chat_format.format_chats(turns, numbers_turns).orderBy("position").collect()
+    assert [r.rendered for r in rows] == [f"{i} {role}: {text}\n" for _, i, role, text in chat]
+    assert not any(r.rewrites for r in rows)
+    rows = chat_format.format_chats(turns, marks_long_chats).orderBy("position").collect()
+    assert [r.position for r in rows if r.rewrites] == [30]
+
+
 def shingles(text):
     words = words_of(text)
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
