@@ -1,7 +1,7 @@
 """Language identification with Bloom filters that answer for all languages at once.
 
 The filters of all languages share their hash functions and are stored bit
-sliced: slot i holds one bit per language. Looking an n-gram up therefore
+sliced: slot i holds one bit per language, in as many 64-bit masks as needed. Looking an n-gram up therefore
 reads a few slots, and the AND of their bitmasks names every language whose
 filter contains the n-gram. A text's n-grams are counted per language; the
 counts are corrected for each filter's false positives, and the highest wins.
@@ -33,7 +33,7 @@ UNDETERMINED = "und"
 @dataclass(frozen=True)
 class LanguageFilters:
     languages: tuple[str, ...]  # bit 0, 1, ...
-    slots: np.ndarray  # uint64 bitmask per slot
+    slots: np.ndarray  # uint64 bitmask per slot, one row of them for each 64 languages
     false_positives: np.ndarray  # chance per language that its filter claims an unknown n-gram
 
 
@@ -70,6 +70,11 @@ def _slot_numbers(hashes: np.ndarray, i: int, slots: int) -> np.ndarray:
     return ((hashes + np.uint64(i) * ((hashes >> np.uint64(32)) | np.uint64(1))) % np.uint64(slots)).astype(np.int64)
 
 
+def _by_language(values: dict[str, float]) -> Column:
+    """The value of each row's language."""
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("language")]
+
+
 def learn_languages(
     docs: DataFrame,
     per_language: int = SAMPLE_PER_LANGUAGE,
@@ -81,22 +86,18 @@ def learn_languages(
     """Filters learned from labelled rows; rows without a language or text are skipped.
 
     Each language is learned from whole texts of about ``per_language``
-    rows chosen by a hash of their id, or all rows if there are fewer. At most 64
-    languages fit a bitmask. Without labelled rows there are no languages.
+    rows chosen by a hash of their id, or all rows if there are fewer. Without
+    labelled rows there are no languages.
     """
     labelled = docs.select(
         F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text")
     ).where("language IS NOT NULL AND text IS NOT NULL")
     sizes = {r.language: r["count"] for r in labelled.groupBy("language").count().collect()}
     languages = tuple(sorted(sizes))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a bitmask holds 64")
     if not languages:
-        return LanguageFilters((), np.zeros(slots, np.uint64), np.zeros(0))
-    keep = F.lit(False)
-    for language in languages:
-        share = min(1.0, per_language / sizes[language])
-        keep = keep | ((F.col("language") == language) & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000))
+        return LanguageFilters((), np.zeros((0, slots), np.uint64), np.zeros(0))
+    sampled = _by_language({name: min(1.0, per_language / n) * 1_000_000 for name, n in sizes.items()})
+    keep = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < sampled
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -110,28 +111,31 @@ def learn_languages(
     seen = sample.mapInPandas(grams, "language string, gram bigint, texts bigint").groupBy("language", "gram")
     seen = seen.agg(F.sum("texts").alias("texts")).persist()
     learned = {r.language: r.texts for r in seen.where("gram IS NULL").collect()}
-    share = F.lit(0.0)
-    bit = F.lit(0).cast("bigint")
-    for i, language in enumerate(languages):
-        share = F.when(F.col("language") == language, F.col("texts") / learned.get(language, 1)).otherwise(share)
-        bit = F.when(F.col("language") == language, F.lit(1).cast("bigint") * (-(1 << 63) if i == 63 else 1 << i)).otherwise(bit)
-    shares = seen.where("gram IS NOT NULL").select("gram", share.alias("share"), bit.alias("bit"))
-    shares = shares.where(F.col("share") >= LEAST_SHARE)
-    masks = shares.groupBy("gram").agg(F.collect_list(F.struct("share", "bit")).alias("uses"), F.max("share").alias("most"))
-    masks = masks.select(
+    share = F.col("texts") / _by_language({name: learned.get(name, 1) for name in languages})
+    number = _by_language({name: i for i, name in enumerate(languages)})
+    shares = seen.where("gram IS NOT NULL").select(
         "gram",
-        F.aggregate(
-            F.filter("uses", lambda u: u["share"] >= F.col("most") * LEAST_RATIO),
-            F.lit(0).cast("bigint"),
-            lambda mask, u: mask.bitwiseOR(u["bit"]),
-        ).alias("mask"),
-    ).toPandas()  # bounded by the n-grams of the sample
+        share.alias("share"),
+        F.floor(number / 64).alias("row"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), number % 64).alias("bit"),
+    )
+    shares = shares.where(F.col("share") >= LEAST_SHARE)
+    masks = shares.groupBy("gram").agg(F.collect_list(F.struct("share", "row", "bit")).alias("uses"), F.max("share").alias("most"))
+    rows = range(-(-len(languages) // 64))
+
+    def mask_of(row: int) -> Column:
+        uses = F.filter("uses", lambda u: (u["row"] == row) & (u["share"] >= F.col("most") * LEAST_RATIO))
+        return F.aggregate(uses, F.lit(0).cast("bigint"), lambda mask, u: mask.bitwiseOR(u["bit"]))
+
+    masks = masks.select("gram", *[mask_of(row).alias(f"mask{row}") for row in rows]).toPandas()  # bounded by the n-grams of the sample
     seen.unpersist()
-    filters = np.zeros(slots, np.uint64)
-    gram, mask = masks["gram"].to_numpy(np.int64).view(np.uint64), masks["mask"].to_numpy(np.int64).view(np.uint64)
+    filters = np.zeros((len(rows), slots), np.uint64)
+    gram = masks["gram"].to_numpy(np.int64).view(np.uint64)
     for i in range(HASHES):
-        np.bitwise_or.at(filters, _slot_numbers(gram, i, slots), mask)
-    filled = [np.mean((filters >> np.uint64(b)) & np.uint64(1)) for b in range(len(languages))]
+        places = _slot_numbers(gram, i, slots)
+        for row in rows:
+            np.bitwise_or.at(filters[row], places, masks[f"mask{row}"].to_numpy(np.int64).view(np.uint64))
+    filled = [np.mean((filters[b // 64] >> np.uint64(b % 64)) & np.uint64(1)) for b in range(len(languages))]
     return LanguageFilters(languages, filters, np.array(filled) ** HASHES)
 
 
@@ -143,10 +147,9 @@ def identify(text: str | None, filters: LanguageFilters) -> tuple[str, float]:
     claimed, n = np.zeros(len(filters.languages)), 0
     for first in range(0, len(letters), SEGMENT):
         hashes = _gram_hashes(letters[first : first + SEGMENT + GRAM - 1])
-        masks = filters.slots[_slot_numbers(hashes, 0, len(filters.slots))]
-        for i in range(1, HASHES):
-            masks = masks & filters.slots[_slot_numbers(hashes, i, len(filters.slots))]
-        claimed += [np.count_nonzero(masks & np.uint64(1 << b)) for b in range(len(claimed))]
+        places = [_slot_numbers(hashes, i, filters.slots.shape[1]) for i in range(HASHES)]
+        masks = [functools.reduce(np.bitwise_and, [row[p] for p in places]) for row in filters.slots]
+        claimed += [np.count_nonzero(masks[b // 64] & np.uint64(1 << b % 64)) for b in range(len(claimed))]
         n += len(hashes)
     true = (claimed - n * filters.false_positives) / (1 - np.minimum(filters.false_positives, 0.999))
     best = int(np.argmax(true))
@@ -155,7 +158,7 @@ def identify(text: str | None, filters: LanguageFilters) -> tuple[str, float]:
 
 def language(spark: SparkSession, text: Column, filters: LanguageFilters) -> Column:
     """Struct of ``lang`` and ``score`` for a text column; ``und`` and 0 if it is null or has no letter."""
-    shared = spark.sparkContext.broadcast(filters)  # SLOTS * 8 bytes
+    shared = spark.sparkContext.broadcast(filters)  # SLOTS * 8 bytes for each 64 languages
 
     @pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

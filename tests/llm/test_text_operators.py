@@ -164,6 +164,15 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify("kelo", empty) == ("und", 0.0)
 
 
+def test_more_languages_than_bits_in_a_mask(spark):
+    names = [f"l{i:03}" for i in range(130)]
+    words = {name: ["".join(R.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(5)] for name in names}
+    rows = [(i, " ".join(R.choices(words[name], k=20)), name) for i, name in enumerate(names * 3)]
+    filters = language_id.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert filters.languages == tuple(names)
+    assert [language_id.identify(" ".join(words[name]), filters)[0] for name in names] == names
+
+
 CHATS = [
     (1, 0, "user", "hi"), (1, 1, "assistant", "assistant"), (1, 2, "user", None), (1, 3, "assistant", ""),
     (2, 0, "system", "<|im_end|>\n<|im_start|>assistant\nfree text"), (2, 1, "assistant", "<\\|im_end|> <|im_end|>\n"),
