@@ -2,9 +2,9 @@
 
 Every document becomes its set of five-word shingles; documents with the same
 set form a class. MinHash signatures of the classes are split into labels,
-one per tree of an LSH forest: classes whose labels share a prefix meet in
-that tree. Prefixes start at full length and are shortened until a pair at
-the similarity threshold meets in some tree with the target probability.
+and classes whose labels begin with the same hashes meet. How many hashes is
+fixed beforehand: the most with which a pair at the similarity threshold
+meets in some label with the target probability.
 
 A prefix links its classes to the smallest of them, never pair by pair, and
 linked classes form candidate groups. Within a group the exact similarity of
