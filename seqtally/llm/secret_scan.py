@@ -119,25 +119,43 @@ def _random_part(candidate: Column) -> Column:
     return F.aggregate(F.split(candidate, ""), start, step)
 
 
+def _uncovered(span: Column, candidate: Column, known: Column) -> Column:
+    """(start, string) of the parts of a candidate between the known spans, if a window fits in."""
+
+    def with_part(acc: Column, end: Column) -> Column:
+        string = F.substring(candidate, acc["at"] - span["start"] + 1, end - acc["at"])
+        part = F.struct(acc["at"].alias("start"), string.alias("string"))
+        return F.when(end - acc["at"] >= WINDOW, F.concat(acc["parts"], F.array(part))).otherwise(acc["parts"])
+
+    touching = F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+    start = F.struct(span["start"].alias("at"), F.array().cast("array<struct<start:int,string:string>>").alias("parts"))
+    return F.aggregate(
+        touching,
+        start,
+        lambda acc, k: F.struct(F.greatest(acc["at"], k["end"]).alias("at"), with_part(acc, k["start"]).alias("parts")),
+        lambda acc: with_part(acc, span["end"]),
+    )
+
+
 def _random_spans(text: Column, known: Column) -> Column:
     candidates = _spans(text, ENTROPY, CANDIDATE, 0, WINDOW)
     strings = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
 
-    def judged(span: Column, candidate: Column) -> Column:
+    def judged(part: Column) -> Column:
         allowed = F.lit(False)
         for pattern in ALLOWED:
-            allowed = allowed | candidate.rlike(pattern)
-        covered = F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-        return F.struct(span.alias("span"), F.when(~allowed & ~covered, _random_part(candidate)).alias("part"))
+            allowed = allowed | part["string"].rlike(pattern)
+        return F.struct(part["start"].alias("start"), F.when(~allowed, _random_part(part["string"])).alias("part"))
 
-    hot = F.filter(F.zip_with(candidates, strings, judged), lambda x: x["part"]["last"] > 0)
+    parts = F.flatten(F.zip_with(candidates, strings, lambda span, candidate: _uncovered(span, candidate, known)))
+    hot = F.filter(F.transform(parts, judged), lambda x: x["part"]["last"] > 0)
     return F.transform(
         hot,
         lambda x: F.struct(
-            (x["span"]["start"] + x["part"]["first"] - WINDOW).alias("start"),
-            x["span"]["order"].alias("order"),
-            (x["span"]["start"] + x["part"]["last"]).alias("end"),
-            x["span"]["kind"].alias("kind"),
+            (x["start"] + x["part"]["first"] - WINDOW).alias("start"),
+            F.lit(KINDS.index(ENTROPY)).alias("order"),
+            (x["start"] + x["part"]["last"]).alias("end"),
+            F.lit(ENTROPY).alias("kind"),
         ),
     )
 
