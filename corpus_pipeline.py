@@ -19,10 +19,14 @@ KNOWN_SHARE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that look like none of the corpus's languages."""
-    found = docs.withColumn(
-        "_found", language_id.language(spark, F.col("text"), language_id.learn_languages(docs))
-    )
+    """Drop texts without letters and texts that look like none of the corpus's languages.
+
+    Where no document names its language, every text with a letter stays.
+    """
+    filters = language_id.learn_languages(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language_id.language(spark, F.col("text"), filters))
     known = (F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= KNOWN_SHARE)
     return found.where(known).select(*docs.columns)
 

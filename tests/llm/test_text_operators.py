@@ -12,6 +12,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from seqtally.llm import chat_format, decontamination, fingerprints, language_id, ngram_join, packing, texts
 
 R = random.Random(11)
@@ -164,6 +165,12 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify("kelo", empty) == ("und", 0.0)
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark):
+    rows = [(i, text, None) for i, text in enumerate(["kelo", "Ωμέγα 1", "文", None, "", "12 - 3!"])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2}
+
+
 def test_more_languages_than_bits_in_a_mask(spark):
     names = [f"l{i:03}" for i in range(130)]
     words = {name: ["".join(R.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(5)] for name in names}
