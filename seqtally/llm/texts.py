@@ -19,9 +19,14 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 SEGMENT = 1 << 20  # characters hashed at once, so that memory does not grow with the text
 
 
+def word_codes(text: str | None) -> bytes:
+    """A text as UTF-8 with one space for every character that is in no word."""
+    return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES)
+
+
 def normalised_words(text: str | None) -> bytes:
     """The words of a text as UTF-8, joined by single spaces; empty without words."""
-    return b" ".join((text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split())
+    return b" ".join(word_codes(text).split())
 
 
 def word_bounds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
