@@ -14,6 +14,7 @@ to a shuffle join chosen by Spark.
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -129,6 +130,22 @@ class CountryDimension:
             .alias("matched_by"),
         )
 
+    def spelling_codes(self, *inputs: DataFrame) -> DataFrame:
+        """(spelling, code) for the ``country`` columns of the inputs; spellings without a code are left out.
+
+        Written and counted, so that a small table is broadcast and a large one joined like any other.
+        """
+        spellings = functools.reduce(
+            DataFrame.unionByName, [mappable(df.select("country")).select(strip_region("country").alias("spelling")) for df in inputs]
+        ).distinct()
+        coded = self.resolve(spellings.withColumnRenamed("spelling", "name"), "name").where("country_code IS NOT NULL")
+        coded = coded.select(F.col("name").alias("spelling"), F.col("country_code").alias("code"))
+        spark = coded.sparkSession
+        path = fresh_folder(spark, "spelling_codes")
+        small = files.write_counted(coded, path) <= DIMENSION_MAX_ROWS
+        stored = spark.read.schema(coded.schema).parquet(path)
+        return F.broadcast(stored) if small else stored
+
     def describe(self, df: DataFrame, code: str = "country_code") -> DataFrame:
         """Add the ISO name and continent of a resolved code."""
         out = df.join(self.codes, F.col(code) == F.col("alpha_3"), "left")
@@ -150,6 +167,15 @@ def mappable(rows: DataFrame, column: str = "country") -> DataFrame:
     return rows.where(is_mappable(column))
 
 
+def with_code(rows: DataFrame, codes: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``code``, the ISO code of the row's country as ``CountryDimension.spelling_codes`` found it.
+
+    It is NULL where the country is missing or unresolved; with ``how="inner"`` these rows go.
+    """
+    spelling = F.when(is_mappable("country"), strip_region("country"))
+    return rows.join(codes, spelling == F.col("spelling"), how).select(*[rows[c] for c in rows.columns], "code")
+
+
 def spelling_counts(rows: DataFrame, *extra) -> DataFrame:
     """Mappable rows counted per spelling (text before the first ':', untrimmed)."""
     return mappable(rows).groupBy(strip_region("country").alias("country"), *extra).count()
@@ -239,10 +265,13 @@ def report_unresolved(unresolved: DataFrame) -> int:
 # -- jobs -------------------------------------------------------------------------
 
 
-def map_all_reads(spark: SparkSession, folder: str, continents=None) -> DataFrame:
+# Each map reports unresolved spellings and leaves them out, or stops at them (see ``country_maps``).
+
+
+def map_all_reads(spark: SparkSession, folder: str, continents=None, on_unresolved: str = "report") -> DataFrame:
     """Per-country counts of all read runs, for the world map or a continent subset."""
     dim = CountryDimension.load(spark, folder)
-    return country_map(tables.load(spark, folder, tables.READ_RUNS), dim, continents)[0]
+    return country_map(tables.load(spark, folder, tables.READ_RUNS), dim, continents, on_unresolved=on_unresolved)[0]
 
 
 def map_all_reads_eu(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,13 +296,14 @@ def map_new_reads(
     period_from: str = PERIOD_FROM,
     period_to: str = PERIOD_TO,
     continents=None,
+    on_unresolved: str = "report",
 ) -> DataFrame:
     """Per-country counts of read runs published inside the period."""
     dim = CountryDimension.load(spark, folder)
     rows = window_on_text(
         tables.load(spark, folder, tables.READ_RUNS), "first_public", period_from, period_to
     )
-    return country_map(rows, dim, continents)[0]
+    return country_map(rows, dim, continents, on_unresolved=on_unresolved)[0]
 
 
 def map_new_reads_eu(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,14 +311,14 @@ def map_new_reads_eu(spark: SparkSession, folder: str) -> DataFrame:
     return map_new_reads(spark, folder, continents=("EU",))
 
 
-def map_analysed_runs(spark: SparkSession, folder: str, continents=None) -> DataFrame:
+def map_analysed_runs(spark: SparkSession, folder: str, continents=None, on_unresolved: str = "report") -> DataFrame:
     """Per-country counts of analysed runs (history plus de-duplicated fresh extract)."""
     dim = CountryDimension.load(spark, folder)
     merged = merge_analysis_rows(
         tables.load(spark, folder, tables.ANALYSED_HISTORY),
         tables.load(spark, folder, tables.ANALYSED_RUNS),
     )
-    return country_map(merged, dim, continents)[0]
+    return country_map(merged, dim, continents, on_unresolved=on_unresolved)[0]
 
 
 def map_analysed_runs_eu(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,6 +333,7 @@ def map_sequences(
     date_column: str | None = None,
     period_from: str | None = None,
     period_to: str | None = None,
+    on_unresolved: str = "report",
 ) -> DataFrame:
     """Per-country counts of assembled sequences, optionally inside a text window on one date column."""
     if (period_from or period_to) and not date_column:
@@ -311,7 +342,7 @@ def map_sequences(
     if date_column:
         rows = window_on_text(rows, date_column, period_from, period_to)
     dim = CountryDimension.load(spark, folder)
-    return country_map(rows, dim, continents)[0]
+    return country_map(rows, dim, continents, on_unresolved=on_unresolved)[0]
 
 
 def legend(map_df: DataFrame) -> DataFrame:
@@ -428,7 +459,7 @@ _ALIASES_CTE = (
     + ", ".join(f"('{s}', '{c}')" for s, c in ALIASES)
     + ") AS t(spelling, alpha_3))"
 )
-_LOOKUP_CTES = (
+LOOKUP_CTES = (
     _ALIASES_CTE
     + """,
 name_lookup AS (SELECT lower(name) AS k, min(alpha_3) AS code FROM country_codes GROUP BY 1),
@@ -454,12 +485,21 @@ def _resolved_sql(source: str, extra: str = "") -> str:
   LEFT JOIN common_lookup c ON lower(s.country) = c.k)"""
 
 
+def coded_sql(name: str, source: str) -> str:
+    """``source`` plus ``code``, the code of its raw country or NULL, as the relation ``name``."""
+    return f"""{name} AS (
+  SELECT r.*, coalesce(a.alpha_3, n.code, c.code) AS code FROM {source} r
+  LEFT JOIN aliases a ON {_MAPPABLE} AND split_part(country, ':', 1) = a.spelling
+  LEFT JOIN name_lookup n ON {_MAPPABLE} AND lower(split_part(country, ':', 1)) = n.k
+  LEFT JOIN common_lookup c ON {_MAPPABLE} AND lower(split_part(country, ':', 1)) = c.k)"""
+
+
 def map_sql(source: str, continents=None, prefix_ctes: str = "") -> str:
     where = f" AND d.continent IN ({_quoted(continents)})" if continents else ""
     return (
         "WITH "
         + (prefix_ctes + ",\n" if prefix_ctes else "")
-        + _LOOKUP_CTES
+        + LOOKUP_CTES
         + ",\n"
         + _resolved_sql(source)
         + f"""
@@ -490,7 +530,7 @@ FROM ({map_sql('read_runs')}) m"""
 
 RESOLVE_COUNTRY_CODE_SQL = (
     "WITH "
-    + _LOOKUP_CTES
+    + LOOKUP_CTES
     + ",\n"
     + _resolved_sql("read_runs")
     + "\nSELECT country, country_code, matched_by FROM resolved"
@@ -506,7 +546,7 @@ UNRESOLVED_COUNTRIES_SQL = (
     "WITH "
     + _LABELLED_SOURCES
     + ",\n"
-    + _LOOKUP_CTES
+    + LOOKUP_CTES
     + ",\n"
     + _resolved_sql("labelled", "dataset")
     + "\nSELECT dataset, country, count AS row_count FROM resolved WHERE country_code IS NULL"
@@ -516,7 +556,7 @@ COUNTRY_DATA_SOURCES_SQL = (
     "WITH "
     + _LABELLED_SOURCES
     + ",\n"
-    + _LOOKUP_CTES
+    + LOOKUP_CTES
     + ",\n"
     + _resolved_sql("labelled", "dataset")
     + """
@@ -529,7 +569,7 @@ FROM resolved WHERE country_code IS NOT NULL GROUP BY country_code"""
 
 CONTINENT_COUNTS_SQL = (
     "WITH reads AS (SELECT * FROM read_runs WHERE country <> 'country'),\n"
-    + _LOOKUP_CTES
+    + LOOKUP_CTES
     + ",\n"
     + _resolved_sql("reads")
     + """
@@ -540,7 +580,7 @@ WHERE r.country_code IS NOT NULL GROUP BY d.continent"""
 
 CONTINENT_MONTH_COUNTS_SQL = (
     "WITH reads AS (SELECT *, substr(coalesce(first_public, ''), 1, 7) AS month FROM read_runs WHERE country <> 'country'),\n"
-    + _LOOKUP_CTES
+    + LOOKUP_CTES
     + ",\n"
     + _resolved_sql("reads", "month")
     + """

@@ -7,10 +7,15 @@ the shuffle, whatever the skew of the key.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seqtally.functions import is_reported_country, iso_day
-from seqtally.operators.cleaning import read_runs_clean
+from seqtally import tables
+from seqtally.functions import as_text, is_reported_country, iso_day, month_key
+from seqtally.operators.cleaning import drop_header_rows, read_runs_clean
+from seqtally.session import fresh_folder
+from seqtally.sources import files
 
 # log2 of the HLL sketch size: 2^14 slots give about 0.8% relative standard error.
 HLL_LG_K = 14
@@ -18,6 +23,9 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 # Items tracked by the frequent-items sketch; its count error is below 3.5 / this times N.
 TOP_ITEMS_TRACKED = 10_000
+# log2 of the theta sketch size: 2^16 values keep the error of an intersection or a difference
+# below 3% of it plus 0.5% of the union by more than six standard deviations.
+THETA_LG_K = 16
 
 
 def _reported(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +88,48 @@ def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01, k_slack: fl
 def approx_top_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Reported countries holding at least 1% of cleaned read runs, with estimated counts."""
     return heavy_hitters(_reported(spark, folder), "country")
+
+
+def sample_summaries(reads: DataFrame) -> DataFrame:
+    """(month, samples): one theta sketch of the sample accessions per publication month."""
+    named = drop_header_rows(reads).where(as_text("sample_accession") != "")
+    return named.groupBy(month_key("first_public").alias("month")).agg(
+        F.theta_sketch_agg("sample_accession", THETA_LG_K).alias("samples")
+    )
+
+
+def sample_overlap(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per month, and with month NULL overall: estimated samples in each export, in both and in one only."""
+
+    def with_total(summaries: DataFrame) -> DataFrame:
+        total = summaries.agg(F.theta_union_agg("samples", THETA_LG_K).alias("samples"))
+        return summaries.unionByName(total.select(F.lit(None).cast("string").alias("month"), "samples"))
+
+    old = with_total(earlier).withColumnRenamed("samples", "old")
+    new = with_total(later).select(F.col("month").alias("new_month"), F.col("samples").alias("new"))
+    both = old.join(new, F.col("month").eqNullSafe(F.col("new_month")), "full")
+    estimate = lambda sketch: F.theta_sketch_estimate(sketch).cast("double")
+    only = lambda a, b: F.coalesce(estimate(F.theta_difference(a, b)), estimate(a), F.lit(0.0))
+    return both.select(
+        F.coalesce("month", "new_month").alias("month"),
+        F.coalesce(estimate("old"), F.lit(0.0)).alias("earlier"),
+        F.coalesce(estimate("new"), F.lit(0.0)).alias("later"),
+        F.coalesce(estimate(F.theta_intersection("old", "new")), F.lit(0.0)).alias("shared"),
+        only("new", "old").alias("gained"),
+        only("old", "new").alias("lost"),
+    )
+
+
+def sample_overlap_by_month(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Samples that two archive exports share, gained and lost, from summaries saved in ``out_dir``.
+
+    A summary that is already there is used again, without reading its export.
+    """
+    out_dir = out_dir or fresh_folder(spark, "sample_summaries")
+    saved = [
+        files.materialize_once(
+            spark, posixpath.join(out_dir, name), lambda name=name: sample_summaries(tables.load(spark, folder, name)), f"samples of {name}"
+        )
+        for name in (tables.READ_RUNS, tables.READ_RUNS_LATER)
+    ]
+    return sample_overlap(*saved)

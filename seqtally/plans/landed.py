@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
 from seqtally.operators import geo, read_counts
-from seqtally.operators.cleaning import clean_read_rows
+from seqtally.operators.cleaning import clean_read_rows, distinct_analysis_rows
 from seqtally.operators.read_counts import PERIOD_FROM, PERIOD_TO
 from seqtally.plans.summary import SUMMARY_COLUMNS, report_lines, summary_row
 from seqtally.session import fresh_folder
 from seqtally.sources import files
-from seqtally.sources.export_lines import parse_analyses_export_lines, parse_read_export_lines
+from seqtally.sources.delimited import read_analyses_csv, read_reads_tsv
+from seqtally.sources.export_lines import files_ending, parse_analyses_export_lines, parse_read_export_lines
 
 log = logging.getLogger("seqtally.landed")
 
@@ -44,6 +45,7 @@ def landed_file_maps(
     dated = period_from is not None or period_to is not None
     if dated and not date_column:
         raise ValueError("a period needs the date column it applies to")
+    lines = tables.load(spark, folder, tables.EXPORT_LINES)
     parts = []
     for suffix, parse in ((".tsv", parse_read_export_lines), (".csv", parse_analyses_export_lines)):
         rows = parse(spark, folder)
@@ -51,7 +53,9 @@ def landed_file_maps(
             rows = rows.where(F.col("file_name").isin(*file_names))
         if dated:
             if date_column not in LAYOUTS[suffix]:
-                if not rows.isEmpty():
+                # A file counts even if it holds nothing but its header, or nothing at all.
+                chosen = not files_ending(lines, suffix).isEmpty() if file_names is None else any(f.endswith(suffix) for f in file_names)
+                if chosen:
                     raise ValueError(f"{suffix} files have no column {date_column!r}")
                 continue
             if period_from is not None:
@@ -98,30 +102,61 @@ def landed_file_report(
     period_from: str = PERIOD_FROM,
     period_to: str = PERIOD_TO,
 ) -> DataFrame:
-    """The whole report from landed files; every number of it as (dataset, item, value, day).
+    """The whole report from landed lines; every number of it as (dataset, item, value, day).
 
     ``out_dir`` receives the parsed reads and analyses, each dataset and the
     report text. A rerun there uses the saved reads and analyses, even if
     other files have landed since; one whose saving broke off is built again.
     """
-    out_dir = out_dir or fresh_folder(spark, "landed_file_report")
+    return _report(
+        spark,
+        out_dir or fresh_folder(spark, "landed_file_report"),
+        lambda: parse_read_export_lines(spark, folder),
+        lambda: parse_analyses_export_lines(spark, folder),
+        geo.CountryDimension.load(spark, folder),
+        period_from,
+        period_to,
+    )
+
+
+def export_file_report(
+    spark: SparkSession,
+    reads_tsv: str,
+    analyses_csv: str,
+    country_codes: DataFrame,
+    out_dir: str,
+    history_csv: str | None = None,
+    period_from: str = PERIOD_FROM,
+    period_to: str = PERIOD_TO,
+) -> DataFrame:
+    """``landed_file_report`` from the files themselves: a read export and a fresh analysis extract.
+
+    Repeated rows of the fresh extract count once. ``history_csv`` adds analyses in the
+    older layout. Headers are optional. Paths may name folders or patterns.
+    """
 
+    def analyses() -> DataFrame:
+        fresh = distinct_analysis_rows(read_analyses_csv(spark, analyses_csv))
+        return fresh if history_csv is None else read_analyses_csv(spark, history_csv, "history").unionByName(fresh)
+
+    dim = geo.CountryDimension(spark, country_codes)
+    return _report(spark, out_dir, lambda: read_reads_tsv(spark, reads_tsv), analyses, dim, period_from, period_to)
+
+
+def _report(spark: SparkSession, out_dir: str, parse_reads, parse_analyses, dim, period_from: str, period_to: str) -> DataFrame:
     def saved_input(name: str, parse, columns) -> DataFrame:
-        return files.materialize_once(
-            spark, posixpath.join(out_dir, name), lambda: parse(spark, folder).select(*columns), label=name
-        )
+        return files.materialize_once(spark, posixpath.join(out_dir, name), lambda: parse().select(*columns), label=name)
 
     def saved(name: str, rows: DataFrame) -> DataFrame:
         path = posixpath.join(out_dir, name)
         files.write_counted(rows, path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    reads = saved_input("reads", parse_read_export_lines, tables.READ_COLUMNS)
-    analyses = saved_input("analyses", parse_analyses_export_lines, tables.ANALYSIS_COLUMNS)
+    reads = saved_input("reads", parse_reads, tables.READ_COLUMNS)
+    analyses = saved_input("analyses", parse_analyses, tables.ANALYSIS_COLUMNS)
 
     tally = files.stored(read_counts.tally(reads), "read_tally")
     cleaned = clean_read_rows(tally, keep=("rows",))
-    dim = geo.CountryDimension.load(spark, folder)
     window = geo.in_text_window("first_public", period_from, period_to)
     read_maps, _ = geo.country_maps(tally, dim, {"all": None, "new": window}, rows_in="rows")
     analysed_maps, _ = geo.country_maps(analyses, dim, {"analysed": None})

@@ -8,6 +8,9 @@ same. Older analysis layouts are aligned to the current eight columns by name.
 
 from __future__ import annotations
 
+import functools
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
@@ -21,8 +24,8 @@ from seqtally.sources.json_pages import flatten_pages, valid_fetches
 LEGACY_ANALYSIS_COLUMNS = tables.ANALYSIS_COLUMNS[:-1]
 
 
-def _read_by_position(spark: SparkSession, path: str, columns, options: dict) -> DataFrame:
-    df = spark.read.schema(text_schema(columns)).options(header="false", **{k: v for k, v in options.items() if k != "mode"}).csv(path)
+def _read_by_position(spark: SparkSession, path: str, columns, options: dict, multiline: bool = False) -> DataFrame:
+    df = spark.read.schema(text_schema(columns)).options(header="false", multiLine=multiline, **{k: v for k, v in options.items() if k != "mode"}).csv(path)
     return df.select([as_text(c).alias(c) for c in columns]).where(F.col("country") != "country")
 
 
@@ -31,28 +34,44 @@ def read_reads_tsv(spark: SparkSession, path: str) -> DataFrame:
     return _read_by_position(spark, path, tables.READ_COLUMNS, TSV_OPTIONS)
 
 
-def read_analyses_csv(spark: SparkSession, path: str, layout: str = "current") -> DataFrame:
+def read_analyses_csv(spark: SparkSession, path: str, layout: str = "current", multiline: bool = True) -> DataFrame:
     """An analysis extract (comma-separated, quoted fields) aligned to the eight analysis columns.
 
     ``layout`` names the file's column order: ``current`` (eight columns),
     ``legacy`` (seven, without snapshot_date) or ``history`` (the older
-    run_accession/sample_accession layout).
+    run_accession/sample_accession layout). Quoted fields may hold newlines, so each
+    file is read by one task; without ``multiline`` they may not, and large files are split.
     """
     if layout == "current":
-        return _read_by_position(spark, path, tables.ANALYSIS_COLUMNS, CSV_OPTIONS)
+        return _read_by_position(spark, path, tables.ANALYSIS_COLUMNS, CSV_OPTIONS, multiline)
     if layout == "legacy":
-        df = _read_by_position(spark, path, LEGACY_ANALYSIS_COLUMNS, CSV_OPTIONS)
+        df = _read_by_position(spark, path, LEGACY_ANALYSIS_COLUMNS, CSV_OPTIONS, multiline)
         return df.withColumn("snapshot_date", F.lit(""))
     if layout == "history":
-        return history_as_analyses(_read_by_position(spark, path, tables.HISTORY_COLUMNS, CSV_OPTIONS))
+        return history_as_analyses(_read_by_position(spark, path, tables.HISTORY_COLUMNS, CSV_OPTIONS, multiline))
     raise ValueError(f"unknown analysis layout {layout!r}")
 
 
-def read_by_header(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """Any delimited file by its header names, all text; missing-value words become NULL."""
-    df = spark.read.options(sep=sep, header="true", quote='"', escape='"', inferSchema="false").csv(path)
-    return df.select(
-        [F.when(F.col(c).isin(*MISSING_WORDS), F.lit(None)).otherwise(F.col(c)).alias(c) for c in df.columns]
+def read_by_header(spark: SparkSession, path: str, sep: str = "\t", multiline: bool = True) -> DataFrame:
+    """Any delimited file or dataset by its header names, all text; missing-value words become NULL.
+
+    The names come from the first line of the first file that has one; rows that repeat
+    them are headers wherever they stand, so one header for all part files
+    reads like one in each. ``multiline`` is as in ``read_analyses_csv``.
+    """
+    options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": multiline}
+    # Part files follow one another by name.
+    for file in sorted(unquote(f) for f in spark.read.text(path).inputFiles()):
+        header = spark.read.options(header="false", **options).csv(file).first()
+        if header is not None:
+            break
+    else:
+        raise ValueError(f"{path} has no header line")
+    names = spark.read.options(header="true", **options).csv(file).columns
+    rows = spark.read.schema(text_schema(names)).options(header="false", **options).csv(path)
+    is_header = functools.reduce(lambda a, b: a & b, [F.col(f"`{c}`").eqNullSafe(v) for c, v in zip(names, header)])
+    return rows.where(~is_header).select(
+        [F.when(F.col(f"`{c}`").isin(*MISSING_WORDS), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in names]
     )
 
 

@@ -62,7 +62,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = Tr
     dataset, so the part files joined in name order are one proper file.
     """
     obs = Observation()
-    lines = df.observe(obs, F.count(F.lit(1)).alias("rows")).select([F.col(c).cast("string") for c in df.columns])
+    lines = df.observe(obs, F.count(F.lit(1)).alias("rows")).select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
     if header:
         names = df.sparkSession.range(0, 1, 1, 1).select([F.lit(c).alias(c) for c in df.columns])
         lines = names.union(lines)
