@@ -126,23 +126,49 @@ def test_fingerprints_keep_the_rightmost_minimum_of_every_window(monkeypatch):
         monkeypatch.undo()
 
 
-def test_shared_passage_gives_a_shared_entry(spark):
+def near(a, b):
+    return fingerprints.likeness(*(fingerprints.distinct(fingerprints.winnow(t)[0]) for t in (a, b)))
+
+
+def test_shared_passage_gives_a_shared_entry():
     passage = prose(40)[: fingerprints.K + fingerprints.W - 1]
-    rows = [(prose(50) + passage + prose(50), prose(30) + passage + prose(9)), ("", None), ("same", "same"), (passage, prose(60))]
-    df = spark.createDataFrame(rows, "a string, b string")
-    near = [r[0] for r in df.select(fingerprints.likeness(fingerprints.fingerprint(df.a), fingerprints.fingerprint(df.b))).collect()]
-    assert near[0] > 0 and near[1:3] == [1.0, 1.0] and near[3] == 0
+    assert near(prose(50) + passage + prose(50), prose(30) + passage + prose(9)) > 0
+    assert near("", None) == near("same", "same") == 1 and near(passage, prose(60)) == near("", "a") == 0
 
 
-def test_short_texts_stay_alike_when_their_last_quarter_changes(spark):
-    rows = []
+def test_short_texts_stay_alike_when_their_last_quarter_changes():
     for n in range(20, 301):
         text, other = prose(n)[:n], prose(n)
-        rows.append((n, text, text[: n - n // 4] + other[: n // 4], other[:n]))
-    df = spark.createDataFrame(rows, "n int, a string, b string, c string")
-    own, edited, other = (fingerprints.fingerprint(df[c]) for c in "abc")
-    for r in df.select("n", fingerprints.likeness(own, edited).alias("near"), fingerprints.likeness(own, other).alias("far")).collect():
-        assert 0.2 < r.near < 0.9 and r.far < r.near, r  # 0.6 of all characters of both are shared
+        assert 0.2 < near(text, text[: n - n // 4] + other[: n // 4]) < 0.9  # 0.6 of all characters of both are shared
+        assert near(text, other[:n]) < near(text, text[: n - n // 4] + other[: n // 4])
+
+
+def test_revised_texts_are_hashed_from_the_first_change_on():
+    for text in [t or "" for t in ODD] + [prose(80), "ab" * 100, "z" * 150]:
+        for kept in {0, 1, 5, len(text) // 2, len(text) * 3 // 4, len(text) - 1, len(text)}:
+            for new in (text[:kept], text[:kept] + prose(5), text[:kept] + text[kept + 1 :]):
+                codes = [texts.code_points(t) for t in (new, text)]
+                got = fingerprints.winnow_revised(*codes, fingerprints.winnow(text))
+                assert [x.tolist() for x in got] == [x.tolist() for x in fingerprints.winnow(new)]
+
+
+def test_revisions_and_neighbours_match_the_plain_computation(spark):
+    rows = [(i, t) for i, t in enumerate(ODD)] + [(R.randint(0, 150), prose(R.randint(1, 60))) for _ in range(200)]
+    rows += [(None, "no id"), (None, None), (7, "twin"), (7, "twin"), (-5, prose(3))]
+    end = lambda text, following: text[: len(text) - len(text) // 4] + following[: len(text) // 4]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id bigint, text string, key string, range int")
+    ordered = sorted(((-1000 if i is None else i, t or "") for i, t in rows), key=lambda r: (r[0], r[1].encode()))
+    want = []
+    for (i, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        new = end(text, following)
+        marks = [fingerprints.fingerprint_text(fingerprints.winnow(t)[0]) for t in (text, new)]
+        digest = hashlib.sha256(new.encode()).hexdigest()
+        want.append((None if i == -1000 else i, len(text), digest, *marks, near(text, new), near(text, following)))
+    got = fingerprints.revision_likeness(docs, end)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert fingerprints.revision_likeness(docs.limit(0), end).collect() == []
+    one = fingerprints.revision_likeness(docs.where("doc_id = -5"), end).collect()
+    assert len(one) == 1 and one[0]["near_next"] == 1
 
 
 def test_languages_of_held_out_texts(spark):
