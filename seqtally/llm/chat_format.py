@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, functions as F
 
 Template = Callable[[list[dict[str, str]]], str]
 
-LOCAL_TURNS = 16  # enough earlier turns for templates that render each turn by itself, like the default one
 TRAINED_ROLES = ("assistant",)
 
 TURNS = (
@@ -110,8 +109,7 @@ def format_chats(turns: DataFrame, template: Template = chat_markup, earlier: in
 
     Each turn is rendered with all turns before it, which takes time that grows
     with the square of a chat's length. For a template whose output for a turn
-    depends on a few turns before it at most, ``earlier`` limits them (``LOCAL_TURNS``):
-    then a long conversation takes linear time and no more memory than a short one.
+    depends on a few turns before it at most, ``earlier`` limits them: then a long conversation takes linear time and no more memory than a short one.
     """
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -170,7 +168,7 @@ def read_chats(formatted: DataFrame) -> DataFrame:
     """One row per chat, read back from the output of ``format_chats`` with the default template.
 
     Turns and roles are parsed from the markup and unescaped; the trained
-    text is what lies under the loss mask.
+    text is what lies under the loss mask. Rows may come in any order.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,4 +185,5 @@ def read_chats(formatted: DataFrame) -> DataFrame:
         if chat:
             yield pd.DataFrame([chat.row()], columns=columns)
 
-    return formatted.mapInPandas(read, CHATS.format(id=formatted.schema["conv_id"].dataType.simpleString()))
+    together = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return together.mapInPandas(read, CHATS.format(id=formatted.schema["conv_id"].dataType.simpleString()))

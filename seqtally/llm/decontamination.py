@@ -1,7 +1,7 @@
 """Finding benchmark questions and answers inside documents.
 
 Every run of 13 words of a benchmark item is a window (a shorter item is one
-window). One Aho-Corasick automaton holds all windows and reads each
+window). An Aho-Corasick automaton holds all windows and reads each
 document's normalised text once, whatever the number of windows. Positions
 of the matches are mapped back to the original text.
 """
@@ -10,27 +10,29 @@ from __future__ import annotations
 
 import functools
 import math
+import posixpath
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from seqtally import tables
+from seqtally.llm.rows import free_name, written
 from seqtally.llm.texts import SPACE, normalised_words
 
 WINDOW_WORDS = 13
 CONTAMINATED_SHARE = 20  # contaminated from one hit word in so many on
-BLOCK_BYTES = 16_000_000  # benchmark text per automaton; more text takes further automata
+PART_BYTES = 500_000  # benchmark text per automaton, which takes about 500 times as much memory
+SCANNED_TOGETHER = 32_000_000  # characters scanned with one automaton before the next one is built
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SCAN = "n_words bigint, hit_words array<int>, items array<string>, spans array<struct<start:int,end:int>>"
 
 
-@functools.lru_cache(maxsize=4)
-def _automaton(items: tuple[tuple[str, str], ...], window: int):
+def _automaton(items: list[tuple[str, str]], window: int):
     """Automaton over " word ... word " strings; each value is (words, items that have the window)."""
     import ahocorasick
 
@@ -50,80 +52,113 @@ def _automaton(items: tuple[tuple[str, str], ...], window: int):
     return automaton if windows else None
 
 
-def _scan(text: str | None, automaton) -> tuple[int, list[int], list[str], list[dict]]:
-    words = normalised_words(text)
-    if not words:
-        return 0, [], [], []
-    n_words = words.count(b" ") + 1
-    # One character per byte keeps positions simple; the automaton was built the same way.
-    matches = list(automaton.iter(f" {words.decode('latin-1')} ")) if automaton else []
-    if not matches:
-        return n_words, [], [], []
-    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == SPACE)
-    last = np.searchsorted(spaces, [end - 1 for end, _ in matches])  # word before the closing space
-    change = np.zeros(n_words + 1, np.int64)
-    np.add.at(change, last + 1, -1)
-    np.add.at(change, last + 1 - [n for _, (n, _) in matches], 1)
-    hit = np.flatnonzero(np.cumsum(change[:-1]) > 0)
-    bounds = [m.span() for m in _WORD.finditer(text)]
-    first = np.flatnonzero(np.diff(hit, prepend=-2) > 1)
-    runs = zip(hit[first], hit[np.append(first[1:], len(hit)) - 1])
-    spans = [{"start": bounds[a][0], "end": bounds[b][1]} for a, b in runs]
-    return n_words, hit.tolist(), sorted(set().union(*(found for _, (_, found) in matches))), spans
-
-
-def _scanner(spark: SparkSession, items: list[tuple[str, str]], window: int):
-    """A column function that scans a text for the given (item, text) pairs."""
-    shared = spark.sparkContext.broadcast(tuple(items))
+@functools.lru_cache(maxsize=1)  # one automaton in memory at a time
+def _part_automaton(file: str, window: int):
+    """The automaton of one part of the benchmark, from the copy of its file on this machine."""
+    import pyarrow.parquet as pq
+    from pyspark import SparkFiles
+
+    rows = pq.read_table(SparkFiles.get(file)).to_pylist()
+    return _automaton([(row["item"], row["text"]) for row in rows], window)
+
+
+class _Text:
+    """A text with the benchmark windows found in it so far."""
+
+    def __init__(self, text: str | None):
+        self.text, self.words = text, normalised_words(text)
+        self.found: list[tuple[int, int]] = []  # end of a match in the normalised words, number of its words
+        self.items: set[str] = set()
+
+    def scan(self, automaton) -> None:
+        if self.words and automaton:
+            # One character per byte keeps positions simple; the automaton was built the same way.
+            for end, (n, items) in automaton.iter(f" {self.words.decode('latin-1')} "):
+                self.found.append((end, n))
+                self.items |= items
+
+    def result(self) -> tuple[int, list[int], list[str], list[dict]]:
+        n_words = self.words.count(b" ") + 1 if self.words else 0
+        if not self.found:
+            return n_words, [], [], []
+        spaces = np.flatnonzero(np.frombuffer(self.words, np.uint8) == SPACE)
+        ends, lengths = np.array(self.found).T
+        last = np.searchsorted(spaces, ends - 1)  # word before the closing space
+        change = np.zeros(n_words + 1, np.int64)
+        np.add.at(change, last + 1, -1)
+        np.add.at(change, last + 1 - lengths, 1)
+        hit = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+        bounds = [m.span() for m in _WORD.finditer(self.text)]
+        first = np.flatnonzero(np.diff(hit, prepend=-2) > 1)
+        runs = zip(hit[first], hit[np.append(first[1:], len(hit)) - 1])
+        spans = [{"start": bounds[a][0], "end": bounds[b][1]} for a, b in runs]
+        return n_words, hit.tolist(), sorted(self.items), spans
+
+
+def _groups(batches: Iterator[pd.Series], size: int) -> Iterator[list[pd.Series]]:
+    """Batches of texts, some at a time: until they hold ``size`` characters."""
+    group, held = [], 0
+    for batch in batches:
+        group.append(batch)
+        held += int(batch.str.len().sum())
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+def _scanner(files: list[str], window: int):
+    """A column function that scans a text for the benchmark parts in ``files``."""
+    # With one part, its automaton stays; with several, more text is scanned with each before the next is built.
+    size = SCANNED_TOGETHER if len(files) > 1 else 0
 
     @pandas_udf(SCAN)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        automaton = _automaton(shared.value, window)
-        for batch in batches:
-            yield pd.DataFrame(
-                [_scan(text, automaton) for text in batch], columns=["n_words", "hit_words", "items", "spans"]
-            )
+        for group in _groups(batches, size):
+            texts = [[_Text(text) for text in batch] for batch in group]
+            for file in files:
+                automaton = _part_automaton(file, window)
+                for batch in texts:
+                    for text in batch:
+                        text.scan(automaton)
+            for batch in texts:
+                yield pd.DataFrame([text.result() for text in batch], columns=["n_words", "hit_words", "items", "spans"])
 
     return scan
 
 
 def find_benchmark_text(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, text_column: str = "text", block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    text_column: str = "text",
+    part_bytes: int = PART_BYTES,
+    into: str | None = None,
 ) -> DataFrame:
-    """``docs`` plus ``contamination``: n_words, hit_words (indexes), items, spans (code points), contaminated.
-
-    ``benchmark`` has item_id and text. It is measured first; beyond
-    ``block_bytes`` it is split, and each part is scanned for in turn by an
-    automaton of its own. Items without words, and documents without
-    words, match nothing. An item without an id counts as the item ''. A
-    document is contaminated when at least one word in 20 lies in a window.
+    """``docs`` plus a column of n_words, hit_words (indexes), items, spans (code points), contaminated.
+
+    It is named ``into``, by default ``free_name(docs, "contamination")``.
+    ``benchmark`` has item_id and text. It is written in parts of about
+    ``part_bytes``, which Spark copies to the machines; workers build the
+    automaton of one part at a time, so neither its size nor the number of parts changes the
+    result. Items without words, and documents without words, match nothing. An
+    item without an id counts as the item ''. A document is contaminated when
+    at least one word in 20 lies in a window.
     """
     spark = docs.sparkSession
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text")
     )
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = max(1, math.ceil(size / block_bytes))
-    scans = []
-    for block in range(blocks):
-        # Each part is bounded by block_bytes, give or take one item.
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        scans.append(_scanner(spark, sorted(map(tuple, part.collect())), window)(F.col(text_column)))
-    found = F.array(*scans)
-    merged = docs.withColumn("contamination", found)
-    every = F.col("contamination")
-    hit_words = F.array_distinct(F.flatten(every["hit_words"]))
-    n_words = every[0]["n_words"]
-    return merged.withColumn(
-        "contamination",
-        F.struct(
-            n_words.alias("n_words"),
-            F.array_sort(hit_words).alias("hit_words"),
-            F.array_sort(F.array_distinct(F.flatten(every["items"]))).alias("items"),
-            F.array_sort(F.flatten(every["spans"])).alias("spans"),
-            ((F.size(hit_words) > 0) & (F.size(hit_words) * CONTAMINATED_SHARE >= n_words)).alias("contaminated"),
-        ),
-    )
+    parts = written(items.repartition(max(1, math.ceil(size / part_bytes)), "item", "text"), "benchmark").inputFiles()
+    for part in parts:
+        spark.sparkContext.addFile(part)
+    scan = _scanner([posixpath.basename(part) for part in parts], window)
+    into = into or free_name(docs, "contamination")
+    found, hits = docs.withColumn(into, scan(F.col(text_column))), F.size(F.col(into)["hit_words"])
+    contaminated = (hits > 0) & (hits * CONTAMINATED_SHARE >= F.col(into)["n_words"])
+    return found.withColumn(into, F.col(into).withField("contaminated", contaminated))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from seqtally import tables
-from seqtally.llm.rows import numbered, row_identity, written
+from seqtally.llm.rows import free_name, numbered, row_identity, written
 
 LEAST_WORDS = 50  # of a repeated passage
 
@@ -156,25 +156,27 @@ def without_runs(text: Column, runs: Column) -> Column:
     return F.when(F.size(kept) > 0, F.array_join(kept, "\n"))
 
 
-def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` plus ``deduplicated``: text (what remains), removed (line runs), removed_lines.
+def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, into: str | None = None) -> DataFrame:
+    """``docs`` plus a column of text (what remains), removed (line runs), removed_lines.
 
+    It is named ``into``, by default ``free_name(docs, "deduplicated")``.
     A passage of at least ``least_words`` words that occurred before, in
     ``doc_id`` order, is deleted line by line; whatever is shorter stays. The remaining text is null if
     nothing is left and for a null text. Rows that agree in doc_id and text
     count as one document and get the same result. ``docs`` keeps all its columns.
     """
-    keyed = docs.withColumn("_row_key", row_identity())
-    runs = repeated_passages(keyed.select("doc_id", F.col("_row_key").alias("row_key"), "text"), least_words)
-    joined = keyed.join(runs.select(F.col("row_key").alias("_row_key"), F.col("runs").alias("_runs")), "_row_key", "left")
-    removed = F.coalesce("_runs", F.array().cast("array<struct<start:int,end:int>>"))
+    key, cut = free_name(docs, "_row_key"), free_name(docs, "_runs")
+    keyed = docs.withColumn(key, row_identity())
+    runs = repeated_passages(keyed.select("doc_id", F.col(key).alias("row_key"), "text"), least_words)
+    joined = keyed.join(runs.select(F.col("row_key").alias(key), F.col("runs").alias(cut)), key, "left")
+    removed = F.coalesce(cut, F.array().cast("array<struct<start:int,end:int>>"))
     count = F.aggregate(removed, F.lit(0), lambda n, r: n + r["end"] - r["start"] + 1)
     result = F.struct(
-        F.when(F.col("_runs").isNull(), F.col("text")).otherwise(without_runs(F.col("text"), F.col("_runs"))).alias("text"),
+        F.when(F.col(cut).isNull(), F.col("text")).otherwise(without_runs(F.col("text"), F.col(cut))).alias("text"),
         removed.alias("removed"),
         count.alias("removed_lines"),
     )
-    return joined.select(*docs.columns, result.alias("deduplicated"))
+    return joined.select(*docs.columns, result.alias(into or free_name(docs, "deduplicated")))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,6 @@ from seqtally.llm.rows import written
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0  # id after each document
 CELL_PIECES = 50_000
-EXCHANGES = 4  # at most so many rounds after the first
 TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED_WORDS = 700_000  # per Python worker
 
@@ -202,7 +201,7 @@ def _pack_cells(pieces: DataFrame, cells: int, exchange: int, capacity: int) ->
         bins, offsets = best_fit_decreasing(lengths, capacity)
         fill = np.bincount(bins, weights=lengths)
         gap = len(fill) > least_bins(lengths, capacity)
-        first = (exchange << 56) + (int(cell["_cell"].iloc[0]) << 24)
+        first = (exchange << 50) + (int(cell["_cell"].iloc[0]) << 20)
         return pd.DataFrame(
             {
                 "_row": cell["_row"],
@@ -229,7 +228,7 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, cell_piec
     stored = written(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     cells = lambda n: max(1, math.ceil(n / cell_pieces))
     packed = written(_pack_cells(stored, cells(stored.count()), 0, capacity), "packing")
-    for exchange in range(1, EXCHANGES + 1):
+    for exchange in itertools.count(1):
         loose = packed.where("_open")
         n, before = loose.agg(F.count("_row"), F.countDistinct("sequence_id")).first()
         if before < 2:

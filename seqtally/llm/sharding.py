@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from seqtally import tables
-from seqtally.llm.rows import numbered
+from seqtally.llm.rows import free_name, numbered
 
 FEISTEL_ROUNDS = 4
 
@@ -55,17 +55,19 @@ def permuted(x: Column, n: int, seed: int = 0) -> Column:
 def assign_shards(rows: DataFrame, order: list[str], shards: int = 8, seed: int = 0) -> DataFrame:
     """``rows`` plus ``row_number``, ``shard`` (0..shards-1) and ``slot`` (0, 1, ... in each shard).
 
+    Where ``rows`` already has such a column, the new one gets a free name (``rows.free_name``).
     ``order`` names the columns that fix the numbering; rows equal in all of
     them may swap places. Shard sizes differ by one row at most. An empty
     table gives an empty result. Pass only the columns that must travel.
     """
-    placed = numbered(rows, order, "shards")
-    place = permuted(F.col("row_number"), placed.count(), seed)
-    return placed.withColumn("_place", place).select(
+    number, at = free_name(rows, "row_number"), free_name(rows, "_place")
+    placed = numbered(rows, order, "shards", number)
+    place = permuted(F.col(number), placed.count(), seed)
+    return placed.withColumn(at, place).select(
         *rows.columns,
-        "row_number",
-        (F.col("_place") % shards).cast("int").alias("shard"),
-        F.call_function("div", F.col("_place"), F.lit(shards)).alias("slot"),
+        number,
+        (F.col(at) % shards).cast("int").alias(free_name(rows, "shard")),
+        F.call_function("div", F.col(at), F.lit(shards)).alias(free_name(rows, "slot")),
     )
 
 

@@ -92,8 +92,8 @@ def test_contamination_matches_every_window_tried_in_turn(spark):
         words = words_of(text)
         for i in range(max(1, len(words) - 12)) if words else ():
             windows[tuple(words[i : i + 13])].add("" if key is None else str(key))
-    for block_bytes in (10**6, 1000):
-        for row in decontamination.find_benchmark_text(docs, benchmark, block_bytes=block_bytes).collect():
+    for part_bytes in (10**6, 1000):
+        for row in decontamination.find_benchmark_text(docs, benchmark, part_bytes=part_bytes).collect():
             words, hit, found = words_of(row.text), set(), set()
             for n in {len(w) for w in windows}:
                 for i in range(len(words) - n + 1):
@@ -104,8 +104,7 @@ def test_contamination_matches_every_window_tried_in_turn(spark):
             assert (got.n_words, got.hit_words, got["items"]) == (len(words), sorted(hit), sorted(found))
             assert got.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
             inside = [w for s in got.spans for w in words_of(row.text[s.start : s.end])]
-            if block_bytes == 10**6:
-                assert inside == [words[i] for i in sorted(hit)]
+            assert inside == [words[i] for i in sorted(hit)]
 
 
 def test_fingerprints_keep_the_rightmost_minimum_of_every_window(monkeypatch):
@@ -282,7 +281,7 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, block_classes):
     group = list(range(len(sets)))
     for _ in sets:
         group = [min([group[i], *(group[j] for j in own)]) for i, own in enumerate(links)]
-    got = {r.doc_id: r for r in ngram_join.similar_documents(docs).collect()}
+    got = {r.doc_id: r for r in ngram_join.similar_documents(docs, recall=1).collect()}
     assert len(got) == len(rows)
     assert [got[i].group_id for i in range(len(rows))] == group
     assert [got[i].n_links for i in range(len(rows))] == [len(x) for x in links]
@@ -290,8 +289,55 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, block_classes):
     assert [i for i in range(len(rows)) if got[i]["first"]] == sorted(set(group))
 
 
-def test_prefixes_shorten_until_the_recall_is_reached():
-    length = ngram_join.prefix_length(0.8, 0.995)
-    found = lambda n: 1 - (1 - 0.8**n) ** ngram_join.TREES
-    assert found(length) >= 0.995 > found(length + 1)
-    assert ngram_join.prefix_length(1.0, 0.999) == ngram_join.DEPTH
+def test_prefixes_shorten_until_few_pairs_can_be_missing():
+    hashes = ngram_join.TREES * ngram_join.DEPTH
+    close, border = round(0.98 * hashes), round(0.8 * hashes)
+    assert ngram_join.prefix_length([(8, close, 1000)], 0.995) == 8
+    assert ngram_join.prefix_length([(8, close, 1000), (7, border, 400), (6, border, 300)], 0.995) == 6
+    assert ngram_join.prefix_length([(8, close, 1000), (4, border, 9000)], 0.995) == ngram_join.SHORTEST
+    assert ngram_join.prefix_length([], 0.9) == ngram_join.SHORTEST
+
+
+def test_forest_links_connect_exactly_the_labels_with_a_shared_prefix(spark):
+    values = [R.randint(0, 1 << 32) for _ in range(3)]
+    signatures = [[R.choice(values[:2] if i % 8 < 4 else values) for i in range(128)] for _ in range(90)] + [[values[0]] * 128] * 40
+    rows = [(i * 7 - 200, bytearray(np.array(x, ngram_join.HASH).tobytes())) for i, x in enumerate(signatures)]
+    classes = spark.createDataFrame(rows, "class bigint, signature binary").repartition(7)
+    links = [tuple(r) for r in ngram_join._forest_links(classes).select("length", "u", "v").collect()]
+
+    def groups(pairs):
+        root = {key: key for key, _ in rows}
+
+        def top(x):
+            while root[x] != x:
+                x = root[x]
+            return x
+
+        for a, b in pairs:
+            a, b = sorted((top(a), top(b)))
+            root[b] = a
+        return {key: top(key) for key in root}
+
+    for length in range(ngram_join.SHORTEST, ngram_join.DEPTH + 1):
+        first, pairs = {}, []
+        for key, signature in rows:
+            for tree in range(ngram_join.TREES):
+                prefix = tree, bytes(signature[32 * tree : 32 * tree + 4 * length])
+                pairs.append((key, first.setdefault(prefix, key)))
+        assert groups([(u, v) for n, u, v in links if n >= length]) == groups(pairs)
+
+
+def test_chats_are_read_back_in_any_row_order(spark):
+    chats = [(c, i, R.choice(["user", "assistant"]), prose(3)) for c in (1, 2, None) for i in range(60)]
+    turns = spark.createDataFrame(chats, "conv_id bigint, turn int, role string, text string")
+    formatted = chat_format.format_chats(turns)
+    want = sorted(map(str, chat_format.read_chats(formatted).collect()))
+    assert sorted(map(str, chat_format.read_chats(formatted.repartition(5, "rendered")).collect())) == want and len(want) == 3
+
+
+def test_many_small_cells_exchange_their_pieces(spark):
+    # made-up pieces of a third and of two thirds of a sequence: 600 sequences hold them all
+    pieces = spark.createDataFrame([(i, 34 if i % 2 else 66) for i in range(1200)], "id int, length bigint")
+    packed = packing.pack_sequences(pieces, 100, cell_pieces=15).toPandas()
+    assert packed.groupby("sequence_id")["length"].sum().max() == 100 and len(packed) == 1200
+    assert packed["sequence_id"].nunique() <= 660
