@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
 from seqtally.llm import decontamination, language_id, line_dedup, ngram_join, packing
-from seqtally.llm.rows import row_identity, written
+from seqtally.llm.rows import free_name, row_identity, written
 
 # Least share of a text's n-grams that its language must know.
 KNOWN_SHARE = 0.25
@@ -26,15 +26,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     filters = language_id.learn_languages(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language_id.language(spark, F.col("text"), filters))
-    known = (F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= KNOWN_SHARE)
+    name = free_name(docs, "_found")
+    found = docs.withColumn(name, language_id.language(spark, F.col("text"), filters))
+    known = (F.col(name)["lang"] != language_id.UNDETERMINED) & (F.col(name)["score"] >= KNOWN_SHARE)
     return found.where(known).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of passages; a document of which nothing is left goes."""
-    cut = line_dedup.remove_repeated_passages(docs).where("deduplicated.text IS NOT NULL")
-    changed = {"text": F.col("deduplicated.text"), "n_chars": F.length("deduplicated.text").cast("bigint")}
+    name = free_name(docs, "deduplicated")
+    text = F.col(name)["text"]
+    cut = line_dedup.remove_repeated_passages(docs, into=name).where(text.isNotNull())
+    changed = {"text": text, "n_chars": F.length(text).cast("bigint")}
     return cut.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
@@ -42,18 +45,18 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Keep the document with the smallest doc_id of each near-duplicate group."""
     found = written(ngram_join.similar_documents(docs), "similar")
     firsts = found.where("first").groupBy("row_key").count()
-    kept = docs.withColumn("_row_key", row_identity()).join(
-        firsts.select(F.col("row_key").alias("_row_key")), "_row_key", "left_semi"
-    )
+    key = free_name(docs, "_row_key")
+    kept = docs.withColumn(key, row_identity()).join(firsts.select(F.col("row_key").alias(key)), key, "left_semi")
     if not firsts.where("count > 1").isEmpty():  # rows repeated with id and text
-        kept = kept.dropDuplicates(["_row_key"])
+        kept = kept.dropDuplicates([key])
     return kept.select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which at least one word in 20 is benchmark text."""
-    found = decontamination.find_benchmark_text(docs, tables.load(spark, sf_dir, "benchmark"))
-    return found.where("NOT contamination.contaminated").select(*docs.columns)
+    name = free_name(docs, "contamination")
+    found = decontamination.find_benchmark_text(docs, tables.load(spark, sf_dir, "benchmark"), into=name)
+    return found.where(~F.col(name)["contaminated"]).select(*docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
