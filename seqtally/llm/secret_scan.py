@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from seqtally import tables
 
@@ -32,6 +32,8 @@ PATTERNS = {
 ENTROPY = "entropy"
 KINDS = (*PATTERNS, ENTROPY)
 
+PIECES = "array<struct<order:int,gap:int,match:int,counts:boolean,string:string>>"
+
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Character class -> least bits per character of a window that counts as random.
@@ -47,32 +49,28 @@ ALLOWED = (
 )
 
 
-def _no_spans() -> Column:
-    return F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-
+def _pieces(text: Column, order: int, pattern: str, group: int, least: int) -> Column:
+    """Leftmost non-overlapping matches of a pattern with what lies before each: lengths only, but for candidate strings.
 
-def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Leftmost non-overlapping matches; those with a counted group under ``least`` are dropped afterwards.
-
-    The pieces between the matches and the matches themselves are laid end to
-    end, so each start is the length of all that came before it.
+    The text between the matches and the matches themselves lie end to end, so
+    each match starts where all lengths before it end. ``counts`` tells matches that are long enough.
     """
-    pieces = F.arrays_zip(
+    found = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("counted"),
     )
-    order = F.lit(KINDS.index(kind))
-
-    def step(acc: Column, piece: Column) -> Column:
-        start = acc["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), order.alias("order"), end.alias("end"), F.lit(kind).alias("kind"))
-        found = F.when(F.length(piece["counted"]) >= least, F.concat(acc["found"], F.array(span)))
-        return F.struct(end.alias("at"), found.otherwise(acc["found"]).alias("found"))
-
-    start = F.struct(F.lit(0).alias("at"), _no_spans().alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step)["found"]).otherwise(_no_spans())
+    lengths = F.transform(
+        found,
+        lambda x: F.struct(
+            F.lit(order).alias("order"),
+            F.length(x["gap"]).alias("gap"),
+            F.coalesce(F.length(x["match"]), F.lit(0)).alias("match"),
+            F.coalesce(F.length(x["counted"]) >= least, F.lit(False)).alias("counts"),
+            (x["match"] if order == KINDS.index(ENTROPY) else F.lit(None).cast("string")).alias("string"),
+        ),
+    )
+    return F.when(text.rlike(pattern), lengths).otherwise(F.array().cast(PIECES))
 
 
 def _random_part(candidate: Column) -> Column:
@@ -119,45 +117,39 @@ def _random_part(candidate: Column) -> Column:
     return F.aggregate(F.split(candidate, ""), start, step)
 
 
-def _uncovered(span: Column, candidate: Column, known: Column) -> Column:
-    """(start, string) of the parts of a candidate between the known spans, if a window fits in."""
+def _edges(end: Column) -> Column:
+    """Where a match begins and ends, and what that changes: patterns cover text, candidates open it to the search."""
+    start = end - F.col("match")
+    is_candidate = F.col("order") == KINDS.index(ENTROPY)
 
-    def with_part(acc: Column, end: Column) -> Column:
-        string = F.substring(candidate, acc["at"] - span["start"] + 1, end - acc["at"])
-        part = F.struct(acc["at"].alias("start"), string.alias("string"))
-        return F.when(end - acc["at"] >= WINDOW, F.concat(acc["parts"], F.array(part))).otherwise(acc["parts"])
+    def edge(at: Column, change: int) -> Column:
+        return F.struct(
+            at.alias("at"),
+            F.when(is_candidate, 0).otherwise(change).alias("covers"),
+            F.when(is_candidate, change).otherwise(0).alias("opens"),
+            F.when(is_candidate & F.lit(change > 0), F.struct(start.alias("start"), "string")).alias("candidate"),
+            F.when(~is_candidate & F.lit(change > 0), _span(start, F.col("order"), end)).alias("pattern_span"),
+        )
 
-    touching = F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-    start = F.struct(span["start"].alias("at"), F.array().cast("array<struct<start:int,string:string>>").alias("parts"))
-    return F.aggregate(
-        touching,
-        start,
-        lambda acc, k: F.struct(F.greatest(acc["at"], k["end"]).alias("at"), with_part(acc, k["start"]).alias("parts")),
-        lambda acc: with_part(acc, span["end"]),
-    )
+    return F.when(F.col("counts"), F.array(edge(start, 1), edge(end, -1)))
 
 
-def _random_spans(text: Column, known: Column) -> Column:
-    candidates = _spans(text, ENTROPY, CANDIDATE, 0, WINDOW)
-    strings = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+def _span(start: Column, order: Column, end: Column) -> Column:
+    kind = F.get(F.lit(list(KINDS)), order)
+    return F.struct(start.alias("start"), order.alias("order"), end.alias("end"), kind.alias("kind"))
 
-    def judged(part: Column) -> Column:
-        allowed = F.lit(False)
-        for pattern in ALLOWED:
-            allowed = allowed | part["string"].rlike(pattern)
-        return F.struct(part["start"].alias("start"), F.when(~allowed, _random_part(part["string"])).alias("part"))
 
-    parts = F.flatten(F.zip_with(candidates, strings, lambda span, candidate: _uncovered(span, candidate, known)))
-    hot = F.filter(F.transform(parts, judged), lambda x: x["part"]["last"] > 0)
-    return F.transform(
-        hot,
-        lambda x: F.struct(
-            (x["start"] + x["part"]["first"] - WINDOW).alias("start"),
-            F.lit(KINDS.index(ENTROPY)).alias("order"),
-            (x["start"] + x["part"]["last"]).alias("end"),
-            F.lit(ENTROPY).alias("kind"),
-        ),
+def _random_span(start: Column, string: Column) -> Column:
+    """The random part of a string that starts at ``start``; null if it has none or is on the allow-list."""
+    allowed = F.lit(False)
+    for pattern in ALLOWED:
+        allowed = allowed | string.rlike(pattern)
+    part = F.when(~allowed, _random_part(string))
+    spans = F.transform(  # of one element, so that the part is computed once
+        F.array(part),
+        lambda x: F.when(x["last"] > 0, _span(start + x["first"] - WINDOW, F.lit(KINDS.index(ENTROPY)), start + x["last"])),
     )
+    return F.get(spans, F.lit(0))
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -165,15 +157,42 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     A missing or empty text has no spans. Repeated rows are scanned each on
     their own; other columns are left out.
+
+    Matches become rows of lengths, and running sums over a text's matches give their places. One more
+    pass over their edges finds the parts of candidate strings that no pattern
+    covers. So the work grows with the number of matches, and texts are never shuffled.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    base = F.array_sort(F.concat(*[_spans(text, kind, *rule) for kind, rule in PATTERNS.items()]))
-    scanned = docs.select(F.col(id_column), text.alias("_text"), base.alias("pattern_spans"))
-    return scanned.select(
-        F.col(id_column),
-        "pattern_spans",
-        F.array_sort(_random_spans(F.col("_text"), F.col("pattern_spans"))).alias("random_spans"),
+    rules = {**PATTERNS, ENTROPY: (CANDIDATE, 0, WINDOW)}
+    pieces = F.concat(*[_pieces(text, KINDS.index(kind), *rule) for kind, rule in rules.items()])
+    rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), pieces.alias("pieces"))
+    matches = rows.select("id", "row", F.posexplode_outer("pieces").alias("nth", "piece")).select("id", "row", "nth", "piece.*")
+    of_kind = Window.partitionBy("row", "order").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    placed = matches.repartition("row").withColumn("until", F.sum(F.col("gap") + F.col("match")).over(of_kind).cast("int"))
+    edges = placed.select("id", "row", F.inline_outer(_edges(F.col("until"))))
+
+    by_place = Window.partitionBy("row").orderBy("at")
+    upto = by_place.rowsBetween(Window.unboundedPreceding, 0)
+    parts = edges.select(
+        "id",
+        "row",
+        "pattern_span",
+        "at",
+        (F.lead("at").over(by_place) - F.col("at")).alias("length"),
+        F.sum("covers").over(upto).alias("covered"),
+        F.sum("opens").over(upto).alias("open"),
+        F.last("candidate", ignorenulls=True).over(upto).alias("candidate"),
+    )
+    searched = (F.col("covered") == 0) & (F.col("open") > 0) & (F.col("length") >= WINDOW)
+    string = F.substring(F.col("candidate.string"), F.col("at") - F.col("candidate.start") + 1, F.col("length"))
+    parts = parts.withColumn("string", F.when(searched, string))
+    random = F.when(F.col("string").isNotNull(), _random_span(F.col("at"), F.col("string")))
+    found = parts.select("id", "row", "pattern_span", random.alias("random_span")).groupBy("row").agg(
+        F.first("id").alias(id_column),
+        F.array_sort(F.collect_list("pattern_span")).alias("pattern_spans"),
+        F.array_sort(F.collect_list("random_span")).alias("random_spans"),
     )
+    return found.drop("row")
 
 
 def spans_text(spans: Column) -> Column:
