@@ -30,9 +30,9 @@ from seqtally.llm.vectors import dimension, is_finite, matrix
 
 NEAREST = 20
 PIVOTS = 256  # places fit into one byte
-OPENED_FILES = 48  # pivot files that a query reads
+OPENED_FILES = 64  # pivot files that a query reads
 BLOCK_VECTORS = 16_384
-CANDIDATES = 640  # compared exactly, per query and block
+CANDIDATES = 1_024  # compared exactly, per query and block
 QUERIES = 8_192  # searched by one task at a time
 
 
