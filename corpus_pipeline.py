@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
 from seqtally.llm import decontamination, language_id, line_dedup, ngram_join, packing
-from seqtally.llm.rows import free_name, row_identity, written
+from seqtally.llm.rows import row_identity
+from seqtally.scratch import free_name, written
 
 # Least share of a text's n-grams that its language must know.
 KNOWN_SHARE = 0.25

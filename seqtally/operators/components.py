@@ -8,7 +8,9 @@ small-star algorithm (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014), which converges in a logarithmic number of rounds. Every round
 is a few grouped aggregates and joins; the edge set is written to the shared
 checkpoint folder each round, so lineage stays short and a lost executor only
-recomputes the current round.
+recomputes the current round. Rounds work on numbers: names of runs are replaced by
+their place in byte order first, because least values of text need sorted
+groups, and least numbers only a hash table.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
 from seqtally.operators.cleaning import fill_text
+from seqtally.scratch import numbered
 from seqtally.session import fresh_folder
 from seqtally.sources import files
 
@@ -91,28 +94,49 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _roots(edges: DataFrame) -> DataFrame:
+    """The links of a star forest as (node, root)."""
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, root) for every node with an edge; root is the smallest node of its component.
 
     Links that already form stars are returned as they are. Each round's edge
     set is written once to the shared folder and read back, which computes it
     once and cuts the lineage; superseded rounds written by this call are
-    removed.
+    removed. Nodes named by text are numbered in byte order for the rounds.
     """
-    spark = edges.sparkSession
-    work = fresh_folder(spark, "components")
+    work = fresh_folder(edges.sparkSession, "components")
+    links = _store(_normalised(edges), posixpath.join(work, "links"))
+    if _is_star_forest(links):
+        return _roots(links)
+    if dict(links.dtypes)["u"] != "string":
+        return _contracted(links, work, max_rounds)
+    names = links.select(F.col("u").alias("name")).union(links.select("v")).distinct()
+    names = numbered(names, ["name"], "component-nodes", into="number")
+    by_number = links.join(_aliased(names, "u", "a"), "u").join(_aliased(names, "v", "b"), "v")
+    roots = _contracted(by_number.select(F.col("a").alias("u"), F.col("b").alias("v")), work, max_rounds).toDF("a", "b")
+    named = roots.join(_aliased(names, "node", "a"), "a").join(_aliased(names, "root", "b"), "b")
+    return _store(named.select("node", "root"), posixpath.join(work, "roots"))
+
+
+def _aliased(names: DataFrame, name: str, number: str) -> DataFrame:
+    return names.select(F.col("name").alias(name), F.col("number").alias(number))
+
+
+def _contracted(links: DataFrame, work: str, max_rounds: int) -> DataFrame:
+    """(node, root) after as many rounds as it takes, each written below ``work``."""
+    spark = links.sparkSession
     fs, _ = files.fs_path(spark, work)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    current = _store(_normalised(edges), posixpath.join(work, "round=0"))
-    if _is_star_forest(current):
-        return current.select(F.col("u").alias("node"), F.col("v").alias("root"))
     for rounds in range(1, max_rounds + 1):
-        nxt = _store(_small_star(_large_star(current)), posixpath.join(work, f"round={rounds}"))
-        fs.delete(jvm_path(posixpath.join(work, f"round={rounds - 1}")), True)
-        current = nxt
-        if _is_star_forest(current):
+        links = _store(_small_star(_large_star(links)), posixpath.join(work, f"round={rounds}"))
+        if rounds > 1:
+            fs.delete(jvm_path(posixpath.join(work, f"round={rounds - 1}")), True)
+        if _is_star_forest(links):
             log.info("connected components converged after %d rounds", rounds)
-            return current.select(F.col("u").alias("node"), F.col("v").alias("root"))
+            return _roots(links)
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
