@@ -14,6 +14,7 @@ All positions are code points of the original text, end exclusive.
 from __future__ import annotations
 
 import math
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -36,6 +37,9 @@ PIECES = "array<struct<order:int,gap:int,match:int,counts:boolean,string:string>
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+ALPHABET = ascii_letters + digits + "+/_=-"  # of candidates
+# A window's counts lie side by side in a few long numbers, so that a step rewrites little.
+COUNT_BITS, COUNTS_PER_NUMBER = 5, 12
 # Character class -> least bits per character of a window that counts as random.
 HEX_CLASS, HEX_BITS = r"^[0-9a-fA-F-]+$", 3.0
 SINGLE_CASE_CLASS, SINGLE_CASE_BITS = r"^([0-9a-z+/_=-]+|[0-9A-Z+/_=-]+)$", 3.7
@@ -78,7 +82,8 @@ def _random_part(candidate: Column) -> Column:
 
     With g(n) = n log2 n, a window of w characters has log2 w - sum(g(count)) / w
     bits per character. Moving it by one character changes two counts, so
-    the sum changes by two differences of g.
+    the sum changes by two differences of g. The counts of all characters of the
+    alphabet move along with the window.
     """
     gain = [(n + 1) * math.log2(n + 1) - (n * math.log2(n) if n else 0.0) for n in range(WINDOW)]
     gains = F.array(*[F.lit(x) for x in gain])
@@ -87,34 +92,52 @@ def _random_part(candidate: Column) -> Column:
         .when(candidate.rlike(SINGLE_CASE_CLASS), SINGLE_CASE_BITS)
         .otherwise(MIXED_BITS)
     )
-    most = (math.log2(WINDOW) - limit) * WINDOW
-
-    def step(acc: Column, char: Column) -> Column:
-        window, i = acc["window"], acc["end"] + 1
-        full = F.size(window) == WINDOW
-        stay = F.when(full, F.slice(window, 2, WINDOW - 1)).otherwise(window)
-        count = lambda c: F.size(stay) - F.size(F.array_remove(stay, c))
-        leaving = F.when(full, F.get(gains, count(window[0]))).otherwise(0.0)
-        total = acc["total"] + F.get(gains, count(char)) - leaving
-        hot = (i >= WINDOW) & (total <= acc["most"] + 1e-9)
-        return F.struct(
-            acc["most"].alias("most"),
-            F.concat(stay, F.array(char)).alias("window"),
-            i.alias("end"),
-            total.alias("total"),
-            F.when(hot & (acc["first"] == 0), i).otherwise(acc["first"]).alias("first"),
-            F.when(hot, i).otherwise(acc["last"]).alias("last"),
+    letters = F.transform(F.split(candidate, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    given = F.struct(letters.alias("letters"), ((math.log2(WINDOW) - limit) * WINDOW).alias("most"))
+
+    def slide(letters: Column, most: Column) -> Column:
+        def step(acc: Column, entering: Column) -> Column:
+            end = acc["end"] + 1
+            leaving = F.when(end > WINDOW, F.get(letters, end - WINDOW - 1))
+            without = F.when(leaving.isNull(), acc["counts"]).otherwise(_changed(acc["counts"], leaving, -1))
+            lost = F.when(leaving.isNull(), 0.0).otherwise(F.get(gains, _count(acc["counts"], leaving) - 1))
+            gained = F.get(gains, _count(acc["counts"], entering) - F.when(leaving == entering, 1).otherwise(0))
+            total = acc["total"] + gained - lost
+            hot = (end >= WINDOW) & (total <= most + 1e-9)
+            return F.struct(
+                _changed(without, entering, 1).alias("counts"),
+                end.alias("end"),
+                total.alias("total"),
+                F.when(hot & (acc["first"] == 0), end).otherwise(acc["first"]).alias("first"),
+                F.when(hot, end).otherwise(acc["last"]).alias("last"),
+            )
+
+        start = F.struct(
+            F.array_repeat(F.lit(0).cast("bigint"), -(-len(ALPHABET) // COUNTS_PER_NUMBER)).alias("counts"),
+            F.lit(0).alias("end"),
+            F.lit(0.0).alias("total"),
+            F.lit(0).alias("first"),
+            F.lit(0).alias("last"),
         )
+        return F.aggregate(letters, start, step)
 
-    start = F.struct(  # with the limit, so that the class is not looked up again at every step
-        most.alias("most"),
-        F.array().cast("array<string>").alias("window"),
-        F.lit(0).alias("end"),
-        F.lit(0.0).alias("total"),
-        F.lit(0).alias("first"),
-        F.lit(0).alias("last"),
-    )
-    return F.aggregate(F.split(candidate, ""), start, step)
+    # An array of one element, so that letters and limit are looked up once and not at every step.
+    return F.get(F.transform(F.array(given), lambda x: slide(x["letters"], x["most"])), F.lit(0))
+
+
+def _bit(letter: Column) -> Column:
+    return (letter % COUNTS_PER_NUMBER) * COUNT_BITS
+
+
+def _count(counts: Column, letter: Column) -> Column:
+    """How often the ``letter``-th character of the alphabet is in the window."""
+    number = F.get(counts, F.floor(letter / COUNTS_PER_NUMBER).cast("int"))
+    return F.call_function("shiftright", number, _bit(letter)).bitwiseAND(2**COUNT_BITS - 1).cast("int")
+
+
+def _changed(counts: Column, letter: Column, by: int) -> Column:
+    change = F.call_function("shiftleft", F.lit(by).cast("bigint"), _bit(letter))
+    return F.transform(counts, lambda n, i: F.when(i == F.floor(letter / COUNTS_PER_NUMBER), n + change).otherwise(n))
 
 
 def _edges(end: Column) -> Column:
