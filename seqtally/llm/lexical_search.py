@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from seqtally import tables
-from seqtally.llm.rows import written
 from seqtally.llm.texts import SEGMENT, SPACE, substring_hashes, word_codes
+from seqtally.scratch import written
 
 BEST = 20
 BLOCK_DOCUMENTS = 4_096

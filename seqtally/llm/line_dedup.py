@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from seqtally import tables
-from seqtally.llm.rows import free_name, numbered, row_identity, written
+from seqtally.llm.rows import row_identity
+from seqtally.scratch import free_name, numbered, written
 
 LEAST_WORDS = 50  # of a repeated passage
 

@@ -23,9 +23,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
-from seqtally.llm.rows import row_identity, written
+from seqtally.llm.rows import row_identity
 from seqtally.llm.texts import mixed, shingle_hashes
 from seqtally.operators.components import connected_components
+from seqtally.scratch import written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8

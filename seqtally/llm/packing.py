@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
-from seqtally.llm.rows import written
+from seqtally.scratch import written
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0  # id after each document

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from seqtally import tables
-from seqtally.llm.rows import free_name, numbered
+from seqtally.scratch import free_name, numbered
 
 FEISTEL_ROUNDS = 4
 

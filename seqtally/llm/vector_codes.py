@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
-from seqtally.llm.rows import written
 from seqtally.llm.vectors import dimension, is_finite, matrix
+from seqtally.scratch import written
 
 PARTS = 4
 ENTRIES = 256

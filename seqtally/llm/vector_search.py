@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from seqtally import tables
-from seqtally.llm.rows import written
 from seqtally.llm.vectors import dimension, is_finite, matrix
+from seqtally.scratch import written
 
 NEAREST = 20
 PIVOTS = 256  # places fit into one byte
