@@ -15,12 +15,13 @@ import functools
 import itertools
 import math
 import os
-import string
 import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
@@ -31,93 +32,86 @@ SEPARATOR = 0  # id after each document
 CELL_PIECES = 50_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED_WORDS = 700_000  # per Python worker
+REMEMBERED_BYTES = 64  # of a word
+BATCH_CHARACTERS = 2_000_000  # tokenized at once; a longer text is never split
 
 PIECES = "piece int, start bigint, length bigint, ids binary"
 
-
-_MARKS = string.punctuation.encode()
+# Byte -> byte: A-Z to a-z and white space to a space, as the vocabulary has neither.
+_PLAIN_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if chr(b) in "\t\n\v\f\r" else b for b in range(256))
+_LETTER, _MARK, _SPACE = 1, 2, 3
+_KINDS = np.array([(_SPACE if b == 32 else _LETTER if chr(b).isalpha() else _MARK) if b < 128 else 0 for b in range(256)], np.uint8)
+_SPECIAL = b"\xff"  # in no UTF-8 text; stands before the id of a special string
 
 
 class _WordIds:
-    """Ids of white-space separated words, as little-endian 32-bit integers.
-
-    The vocabulary never joins characters across white space, nor letters
-    with a punctuation mark, so each word is encoded once and then looked up.
-    """
+    """Ids of words and of the marks after them, as little-endian 32-bit integers; common ones are remembered."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        size = self.tokenizer.get_vocab_size()
-        self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = {token.content.encode(): b" %b%d " % (_SPECIAL, i) for i, token in added.items()}
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _add_plain(self, words: list[bytes]) -> None:
-        """Encode words of letters only together; each ends at an id that ends a word."""
-        ids = self._encode(b" ".join(words).decode())
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(words):  # a letter that becomes several characters in lower case
-            self.known |= {w: self._encode(w.decode()).tobytes() for w in words}
-            return
-        raw = ids.tobytes()
-        for word, start, end in zip(words, [0, *ends[:-1].tolist()], ends.tolist()):
-            self.known[word] = raw[4 * start : 4 * end]
-
-    def add(self, words: set[bytes]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            # The commonest words came first; drop those of the last batch only.
-            for word in list(itertools.islice(reversed(self.known), len(self.known) - REMEMBERED_WORDS)):
-                del self.known[word]
-        encode = self.tokenizer.model.tokenize
-        plain, marked = set(), []
-        for word in words - self.known.keys():
-            if b"<|" in word:
-                self.known[word] = self._encode(word.decode()).tobytes()
-                continue
-            letters = word.rstrip(_MARKS)
-            ascii_only = letters.isalpha()
-            if ascii_only or letters.decode().lower().isalpha():  # some letters become a letter and an accent
-                if not ascii_only:
-                    plain.add(letters)
-                elif letters not in self.known:  # needs no normalising
-                    ids = [token.id for token in encode(letters.decode())]
-                    self.known[letters] = struct.pack(f"<{len(ids)}I", *ids)
-                if letters != word:
-                    marked.append((word, letters, word[len(letters) :]))
-            else:
-                self.known[word] = self._encode(word.decode()).tobytes()
-        new = list(plain - self.known.keys())
-        for first in range(0, len(new), 1000):
-            self._add_plain(new[first : first + 1000])
-        for word, letters, marks in marked:
-            if marks not in self.known:
-                self.known[marks] = self._encode(marks.decode()).tobytes()
-            self.known[word] = self.known[letters] + self.known[marks]
+    def _encode(self, word: bytes) -> bytes:
+        if word.startswith(_SPECIAL):
+            ids = [int(word[1:])]
+        elif word.isalpha():  # ASCII letters only, which need no normalising
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def of(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self.known.get, words))
+        for i, ids in enumerate(found):
+            if ids is None:
+                word = words[i]
+                found[i] = ids = self._encode(word.strip())
+                # The commonest words come first, and long ones hardly come again.
+                if len(self.known) < REMEMBERED_WORDS and len(word) <= REMEMBERED_BYTES:
+                    self.known[word] = ids
+        return found
 
 
 _word_ids = functools.lru_cache(maxsize=1)(_WordIds)
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def _words(text: str | None) -> list[bytes]:
-    raw = (text or "").encode("utf-8", "replace")
-    # The vocabulary is lower case; only the special strings that begin with <| tell cases apart.
-    if b"<|" in raw:
-        return [word if b"<|" in word else word.translate(_LOWER) for word in raw.split()]
-    return raw.translate(_LOWER).split()
+def _word_starts(codes: np.ndarray) -> np.ndarray:
+    """Where a word begins, with the space before it, or the marks or digits after an ASCII letter.
+
+    The vocabulary joins nothing across these places, so what lies between
+    them can be encoded by itself.
+    """
+    kinds = _KINDS[codes]
+    starts = kinds == _SPACE
+    starts[1:] |= (kinds[1:] == _MARK) & (kinds[:-1] == _LETTER)
+    return np.flatnonzero(starts)
 
 
 def token_ids(texts: list[str | None], tokenizer_path: str) -> list[bytes]:
-    """Each text's ids, as the tokenizer gives them without special tokens, in little-endian 32-bit integers."""
+    """Each text's ids, as the tokenizer gives them without special tokens, in little-endian 32-bit integers.
+
+    Each different word of the batch is looked up once.
+    """
     ids = _word_ids(tokenizer_path)
-    words = [_words(text) for text in texts]
-    ids.add(set().union(*words))
-    known = ids.known
-    return [b"".join([known[w] for w in own]) for own in words]
+    raw = []
+    for text in texts:
+        own = (text or "").encode("utf-8", "replace")
+        for content, mark in ids.special.items():
+            own = own.replace(content, mark)
+        raw.append(b" " + own)
+    ends = np.cumsum([0, *map(len, raw)])
+    codes = b"".join(raw).translate(_PLAIN_BYTES)
+    starts = _word_starts(np.frombuffer(codes, np.uint8))
+    bounds = pa.py_buffer(np.append(starts, len(codes)))
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(codes)]).dictionary_encode()
+    joined = pa.array(ids.of(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+    places = np.append(0, np.cumsum(pc.binary_length(joined)))[np.searchsorted(starts, ends)].tolist()
+    encoded = (joined.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+    return [encoded[start:end] for start, end in itertools.pairwise(places)]
 
 
 def tokenized_pieces(
@@ -131,9 +125,9 @@ def tokenized_pieces(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
+            sizes = np.array([len(text or "") for text in batch["text"]], np.int64)
+            for _, part in batch.groupby(sizes.cumsum() // BATCH_CHARACTERS):
                 rows = []
-                part = batch.iloc[at : at + 500]
                 for key, ids in zip(part["key"], token_ids(list(part["text"]), tokenizer_path)):
                     ids += separator
                     for piece, start in enumerate(range(0, len(ids) // 4, capacity)):

@@ -40,6 +40,33 @@ def test_token_ids_are_the_tokenizers(spark):
         assert np.frombuffer(ids, "<u4").tolist() == want, text
 
 
+def test_token_ids_where_letters_marks_and_special_strings_meet():
+    from tokenizers import Tokenizer
+
+    path = packing.default_tokenizer()
+    tokenizer = Tokenizer.from_file(path)
+    chance = random.Random(3)
+    bits = [*"aSdTmLL'''.,-|<>=39   \n\t\x00\x1c\u00a0\u3000éßİſΣ中한½—’\u0338\u0301😀", "'re", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "|>"]
+    sample = ["".join(chance.choices(bits, k=chance.randint(0, 30))) for _ in range(5000)]
+    for text, ids in zip(sample, packing.token_ids(sample, path)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_a_batch_looks_up_its_own_words_only(monkeypatch):
+    """The words remembered from earlier batches may be many; no batch goes through all of them."""
+
+    class Remembered(dict):
+        def _all(self):
+            raise AssertionError("went through all remembered words")
+
+        __iter__ = __reversed__ = keys = items = values = _all
+
+    path = packing.default_tokenizer()
+    want = packing.token_ids(["one two, two", "two three"], path)
+    monkeypatch.setattr(packing._word_ids(path), "known", Remembered())
+    assert packing.token_ids(["one two, two"], path) + packing.token_ids(["two three"], path) == want
+
+
 def test_packing_fills_every_sequence_without_gaps(spark):
     rows = [(i % 97, t, "x") for i, t in enumerate([*ODD, *(prose(R.randint(1, 900)) for _ in range(150))])] + [(1, "twin", "x")] * 3
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, length string")
