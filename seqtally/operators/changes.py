@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from seqtally import tables
 from seqtally.operators.cleaning import fill_text
@@ -16,19 +16,21 @@ def export_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Runs that are new, changed or withdrawn in ``later``, with the columns and countries that differ.
 
     Repeated rows collapse before the shuffle, and rows that both exports have
-    are only kept for runs that changed.
+    are only kept for runs that changed. Those runs are marked where all rows of
+    a run meet for their comparison, so no second pass over the rows finds them.
     """
     both = _export(earlier).withColumn("old", F.lit(True)).withColumn("new", F.lit(False)).unionByName(
         _export(later).withColumn("old", F.lit(False)).withColumn("new", F.lit(True))
     )
     rows = both.groupBy(*tables.READ_COLUMNS).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    moved = rows.where("old <> new").select("run_accession").distinct()
+    of_run = Window.partitionBy("run_accession")
+    moved = rows.withColumn("same", F.min("old").over(of_run) & F.min("new").over(of_run)).where("NOT same")
 
     def values(side: str, column: str) -> Column:
         return F.array_sort(F.collect_set(F.when(F.col(side), F.col(column))))
 
     compared = tables.READ_COLUMNS[1:]
-    runs = rows.join(moved, "run_accession", "left_semi").groupBy("run_accession").agg(
+    runs = moved.groupBy("run_accession").agg(
         F.max("old").alias("old"),
         F.max("new").alias("new"),
         *[values(side, c).alias(f"{side}_{c}") for c in compared for side in ("old", "new")],

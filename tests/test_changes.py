@@ -28,3 +28,23 @@ def test_changes_match_sets_of_rows(spark, odd, sf0001):
         got = {r[0]: tuple(r)[1:] for r in changes.export_changes(earlier, later).collect()}
         assert got == want
         assert changes.export_changes(later, later).isEmpty()
+
+
+def test_runs_with_missing_values_and_repeated_rows(spark):
+    # made-up runs: B only swaps the combinations of its values, C repeats a row, D is new, E withdrawn
+    def export(*rows):
+        return spark.createDataFrame([(run, None, "", None, "M", sample, None, country) for run, sample, country in rows], tables.SCHEMAS[tables.READ_RUNS])
+
+    earlier = export(("A", "1", None), ("A", "2", "Peru"), ("B", "1", "Peru"), ("B", "2", "Chile"), ("C", "1", None), ("E", None, "Peru"), ("F", "1", "country"))
+    later = export(("A", "1", ""), ("A", "3", "Peru"), ("B", "1", "Chile"), ("B", "2", "Peru"), ("C", "1", None), ("C", "1", ""), ("D", "1", None), ("D", "1", None))
+    assert sorted(tuple(r) for r in changes.export_changes(earlier, later).collect()) == [
+        ("A", "changed", ["sample_accession"], ["", "Peru"], ["", "Peru"]),
+        ("B", "changed", [], ["Chile", "Peru"], ["Chile", "Peru"]),
+        ("D", "new", [], [], [""]),
+        ("E", "withdrawn", [], ["Peru"], []),
+    ]
+
+
+def test_rows_are_shuffled_once_to_collapse_and_once_to_meet_by_run(spark, sf0001):
+    plan = changes.read_export_changes(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "Join" not in plan
