analyses_at_report_dates: find the states of all report dates in one shuffle

Symptom: analyses_at_report_dates wrote and read 138 MB of shuffle data for tables of 30 MB.
Evidence: The latest row per run and date was found in one shuffle (76 MB); a window then shuffled these rows again by run (61 MB) only to carry a state on to later dates.
Fix: One aggregate per run keeps the latest row for each report date, and a date without rows of its own takes the state of the date before. The window and its shuffle are gone.
Effect: at 1 GB of input CPU 506 -> 446 s, shuffle 1.52 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1956 -> 1620 s, shuffle 9.47 -> 5.04 GB, spill 1.30 -> 1.30 GB, read 1.64 -> 1.64 GB, longest task 45 -> 51 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 512 -> 465 s, shuffle 1.51 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seqtally import tables
 from seqtally.functions import iso_day
@@ -18,26 +18,24 @@ def states_at(history: DataFrame, fresh: DataFrame, report_dates) -> DataFrame:
     """Per report date and run: the values of the latest row known on that date.
 
     History rows are known on every date, fresh rows from their snapshot on.
-    Each row goes to the first report date that knows it; the latest row per run and
-    date is found in one aggregate, combined before the shuffle. A running
-    maximum over a run's few dates then carries its state forward.
+    Each row goes to the first report date that knows it. One aggregate, combined
+    before the shuffle, keeps the latest row of a run for each of these few dates;
+    a date without rows of its own takes the state of the date before.
     """
     dates = sorted({str(d) for d in report_dates})
+    if not dates:
+        return states_at(history, fresh, REPORT_DATES).where("false")
     old = history_as_analyses(history).withColumn("day", F.lit(None).cast("date"))
     new = fill_text(fresh, tables.ANALYSIS_COLUMNS).withColumn("day", iso_day("snapshot_date")).where("day IS NOT NULL")
     rows = drop_header_rows(old.unionByName(new))
-    known = F.array(*[F.lit(d).cast("date") for d in dates])
+    days = [F.lit(d).cast("date") for d in dates]
+    known = F.array(*days)
     first = F.when(F.col("day").isNull(), F.get(known, F.lit(0))).otherwise(F.get(F.filter(known, lambda d: d >= F.col("day")), F.lit(0)))
     # A missing day sorts before all others.
-    latest = rows.withColumn("since", first).where("since IS NOT NULL").groupBy("run_id", "since").agg(
-        F.max(F.struct("day", *STATE)).alias("state")
-    )
-    of_run = Window.partitionBy("run_id").orderBy("since")
-    carried = latest.select(
-        "run_id", "since", F.max("state").over(of_run).alias("state"), F.lead("since").over(of_run).alias("until")
-    )
-    held = F.filter(known, lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
-    return carried.select(F.explode(held).alias("report_date"), "run_id", "state.*").select(
+    latest = [F.max(F.when(F.col("since") == d, F.struct("day", *STATE))) for d in days]
+    held = [F.struct(d.alias("report_date"), F.coalesce(*latest[i::-1]).alias("state")) for i, d in enumerate(days)]
+    runs = rows.withColumn("since", first).where("since IS NOT NULL").groupBy("run_id").agg(F.array(*held).alias("held"))
+    return runs.select("run_id", F.inline("held")).where("state IS NOT NULL").select("report_date", "run_id", "state.*").select(
         "report_date",
         "run_id",
         *[c for c in tables.ANALYSIS_COLUMNS if c in STATE],

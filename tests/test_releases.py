@@ -63,6 +63,35 @@ def test_a_later_snapshot_changes_no_earlier_date(spark, sf0001):
     assert sorted(before.collect()) == sorted(as_of.states_at(history, fresh.unionByName(fresh), dates).collect())
 
 
+def test_states_of_runs_with_missing_values_and_repeated_rows(spark):
+    from seqtally import tables
+
+    # made-up runs: A is in the history and two snapshots, B repeats a row, C has no real snapshot day, D comes after the last date
+    history = spark.createDataFrame([("A", None, None, "old", None, None, None), ("H", None, None, None, None, "country", None)], tables.SCHEMAS[tables.ANALYSED_HISTORY])
+    fresh = spark.createDataFrame(
+        [(run, None, model, None, None, None, None, day) for run, model, day in (
+            ("A", "a", "2022-02-01"), ("A", "b", "2022-02-01"), ("A", None, "2022-08-01"),
+            ("B", "a", "2022-05-01"), ("B", "a", "2022-05-01"), ("C", "a", "2022"), ("D", "a", "2023-01-01"))],
+        tables.SCHEMAS[tables.ANALYSED_RUNS],
+    )
+    got = as_of.states_at(history, fresh, ["2022-09-01", "2022-01-01", "2022-03-01", "2022-06-01"])
+    assert sorted((str(r["report_date"]), r["run_id"], r["model"], str(r["snapshot_date"])) for r in got.collect()) == [
+        ("2022-01-01", "A", "old", "None"),
+        ("2022-03-01", "A", "b", "2022-02-01"),
+        ("2022-06-01", "A", "b", "2022-02-01"),
+        ("2022-06-01", "B", "a", "2022-05-01"),
+        ("2022-09-01", "A", "", "2022-08-01"),
+        ("2022-09-01", "B", "a", "2022-05-01"),
+    ]
+    none = as_of.states_at(history, fresh, [])
+    assert none.columns == got.columns and none.isEmpty()
+
+
+def test_states_at_dates_take_one_shuffle(spark, sf0001):
+    plan = as_of.analyses_at_report_dates(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "partial_max" in plan[plan.index("Exchange"):]
+
+
 def test_cube_is_saved_and_sums_to_the_total(spark, sf0001, tmp_path):
     rows = cube.read_count_cube(spark, sf0001, str(tmp_path / "cube"))
     assert spark.read.parquet(str(tmp_path / "cube")).count() == rows.count()
